@@ -53,11 +53,32 @@ def stamp_instant(c: Column | str = "collected_at", offset: str = LOCAL_OFFSET)
     )
 
 
-def minutes_between(later: Column, earlier: Column) -> Column:
-    """Whole minutes from ``earlier`` to ``later`` (both ``timestamp_ntz``)."""
-    return F.floor(
-        (F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))) / F.lit(60_000_000)
-    ).cast("bigint")
+def stamp_seconds(c: Column | str = "collected_at") -> Column:
+    """Seconds since the epoch of the stamp's wall time (read as if UTC); NULL when invalid.
+
+    Differences between two such values are wall-clock differences, whatever the
+    session time zone.
+    """
+    return F.unix_seconds(stamp_instant(c, "+00:00"))
+
+
+def measure_seconds(c: Column | str = "dataTime") -> Column:
+    """Seconds since the epoch of the measurement time's wall time; NULL when not a valid time."""
+    c = _col(c)
+    return F.when(
+        measure_time(c).isNotNull(),
+        F.unix_seconds(F.try_to_timestamp(F.concat(c, F.lit("+00:00")), F.lit(MEASURE_FORMAT + "XXX"))),
+    )
+
+
+def lag_minutes(stamp: Column | str = "collected_at", measured: Column | str = "dataTime") -> Column:
+    """Whole minutes by which the measurement time lags the collection time (same clock)."""
+    return F.floor((stamp_seconds(stamp) - measure_seconds(measured)) / F.lit(60)).cast("bigint")
+
+
+def local_day(c: Column | str = "collected_at") -> Column:
+    """The 'yyyy-MM-dd' day of a stamp: its first 10 characters (its UTC+9 date)."""
+    return F.substring(_col(c), 1, 10)
 
 
 def parse_offset(offset: str) -> dt.timezone:

@@ -74,7 +74,16 @@ def rounded_mean(name: str, digits: int) -> Column:
 def exact_mean(name: str) -> Column:
     """The unrounded mean from :func:`rounded_mean_aggs` as a double, NULL when none present."""
     s, n = F.col(f"{name}__sum"), F.col(f"{name}__n")
-    return F.when(n > 0, (s / n).cast(T.DoubleType())).alias(name)
+    return F.when(n > 0, s.cast(T.DoubleType()) / n).alias(name)
+
+
+def ordered_mean(name: str) -> Column:
+    """The mean from :func:`rounded_mean_aggs` as a decimal with 14 fraction digits, for ordering.
+
+    Means that are equal compare equal, unlike doubles computed from different sums.
+    """
+    s, n = F.col(f"{name}__sum"), F.col(f"{name}__n")
+    return F.when(n > 0, s.cast(T.DecimalType(30, 6)) / n.cast(T.DecimalType(10, 0)))
 
 
 def numeric_max(c: Column | str) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import correlation, warehouse
+from .plans import approximate, correlation, quality, stations, summaries, warehouse
 from .sources.tables import read_readings, table_stats as _table_stats
 
 
@@ -70,3 +70,103 @@ def head_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _table_stats(spark, tables_dir)
+
+
+def region_snapshot_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.region_snapshot_averages(read_readings(spark, tables_dir))
+
+
+def national_snapshot_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.national_snapshot_averages(read_readings(spark, tables_dir))
+
+
+def region_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.region_daily_summary(read_readings(spark, tables_dir))
+
+
+def station_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.station_daily_summary(read_readings(spark, tables_dir))
+
+
+def region_hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.region_hour_of_day_profile(read_readings(spark, tables_dir))
+
+
+def region_grade_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.region_grade_share_daily(read_readings(spark, tables_dir))
+
+
+def grade_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.grade_history(read_readings(spark, tables_dir))
+
+
+def snapshot_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.snapshot_catalog(read_readings(spark, tables_dir))
+
+
+def collection_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.collection_gaps(read_readings(spark, tables_dir))
+
+
+def station_rank_in_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stations.station_rank_in_region(read_readings(spark, tables_dir))
+
+
+def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stations.station_coverage(read_readings(spark, tables_dir))
+
+
+def station_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stations.station_latest_reading(read_readings(spark, tables_dir))
+
+
+def grade_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stations.grade_transitions(read_readings(spark, tables_dir))
+
+
+def station_offline_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stations.station_offline_runs(read_readings(spark, tables_dir))
+
+
+def station_bad_air_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stations.station_bad_air_hours(read_readings(spark, tables_dir))
+
+
+def station_rolling_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stations.station_rolling_24h(read_readings(spark, tables_dir))
+
+
+def reading_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reading_dedup(read_readings(spark, tables_dir))
+
+
+def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_keys(read_readings(spark, tables_dir))
+
+
+def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.missing_value_profile(read_readings(spark, tables_dir))
+
+
+def stale_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.stale_readings(read_readings(spark, tables_dir))
+
+
+def measurement_lag_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.measurement_lag_histogram(read_readings(spark, tables_dir))
+
+
+def station_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.station_name_variants(read_readings(spark, tables_dir))
+
+
+def pm25_exceeds_pm10(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.pm25_exceeds_pm10(read_readings(spark, tables_dir))
+
+
+def approx_region_pm25_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_region_pm25_quantiles(read_readings(spark, tables_dir))
+
+
+def approx_daily_distinct_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_daily_distinct_stations(read_readings(spark, tables_dir))
