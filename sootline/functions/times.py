@@ -102,3 +102,14 @@ def cutoff_stamp_text(as_of: dt.datetime, span: dt.timedelta, offset: str) -> st
     if cutoff.microsecond:
         cutoff = cutoff.replace(microsecond=0) + dt.timedelta(seconds=1)
     return cutoff.strftime(PY_STAMP_FORMAT)
+
+
+def format_local(ts: Column | str, offset: str = LOCAL_OFFSET, pattern: str = STAMP_FORMAT) -> Column:
+    """An instant written as wall time at ``offset`` (fraction of a second dropped).
+
+    Independent of the session time zone: the instant is taken to the session's wall
+    clock and converted from there to ``offset``.
+    """
+    ts = _col(ts)
+    wall = F.convert_timezone(F.current_timezone(), F.lit(offset), ts.cast("timestamp_ntz"))
+    return F.date_format(wall, pattern)

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import approximate, correlation, quality, stations, summaries, warehouse
-from .sources.tables import read_readings, table_stats as _table_stats
+from .plans import approximate, correlation, feed, landing, quality, stations, summaries, warehouse
+from .sources.tables import read_readings, read_table, table_stats as _table_stats
 
 
 def latest_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,3 +170,35 @@ def approx_region_pm25_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_daily_distinct_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approximate.approx_daily_distinct_stations(read_readings(spark, tables_dir))
+
+
+def landing_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.landing_file_profile(read_table(spark, tables_dir, "landing_files"))
+
+
+def landing_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.landing_schema_drift(read_table(spark, tables_dir, "landing_files"))
+
+
+def landing_day_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.landing_day_inventory(read_table(spark, tables_dir, "landing_files"))
+
+
+def landing_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.landing_row_validation(read_table(spark, tables_dir, "landing_files"))
+
+
+def xml_envelope_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.xml_envelope_status(read_table(spark, tables_dir, "feed_pages"))
+
+
+def feed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_items(read_table(spark, tables_dir, "feed_pages"))
+
+
+def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_quarantine(read_table(spark, tables_dir, "feed_pages"))
+
+
+def feed_page_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_page_completeness(read_table(spark, tables_dir, "feed_pages"))
