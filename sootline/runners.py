@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import approximate, correlation, feed, landing, quality, stations, summaries, warehouse
+from .session import run_dir
 from .sources.tables import read_readings, read_table, table_stats as _table_stats
 
 
@@ -202,3 +203,64 @@ def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_page_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.feed_page_completeness(read_table(spark, tables_dir, "feed_pages"))
+
+
+# Jobs and streams. Each run writes under a fresh folder of the session's shared folder.
+
+def hourly_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .jobs.feed_ingest import FeedIngestOutputs, hourly_feed_ingest as run
+    base = run_dir(spark, "hourly_feed_ingest")
+    out = FeedIngestOutputs(f"{base}/work", f"{base}/landing", f"{base}/readings", f"{base}/status", f"{base}/quarantine")
+    return run(spark, read_table(spark, tables_dir, "feed_pages"), out)
+
+
+def manual_snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .jobs.feed_ingest import ManualIngestOutputs, manual_snapshot_ingest as run
+    base = run_dir(spark, "manual_snapshot_ingest")
+    out = ManualIngestOutputs(f"{base}/work", f"{base}/export", f"{base}/region_counts", f"{base}/readings")
+    return run(spark, read_table(spark, tables_dir, "feed_pages"), out)
+
+
+def history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .jobs.compaction import compact_history
+    return compact_history(spark, read_readings(spark, tables_dir), f"{run_dir(spark, 'history_compaction')}/by_day")
+
+
+def readings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .jobs.upsert import landed_with_metadata, merge_by_key
+    landed = landed_with_metadata(read_table(spark, tables_dir, "landing_files"))
+    return merge_by_key(read_readings(spark, tables_dir), landed)
+
+
+def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .streaming.feed_stream import read_ingested, start_feed_ingest, stream_feed_pages
+    base = run_dir(spark, "stream_feed_ingest")
+    pages = stream_feed_pages(spark, tables_dir, file_glob="feed_pages.parquet")
+    start_feed_ingest(spark, pages, f"{base}/readings", f"{base}/quarantine", f"{base}/checkpoint").awaitTermination()
+    return read_ingested(spark, f"{base}/readings")
+
+
+def stream_region_hourly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .streaming.epochs import read_latest
+    from .streaming.readings_streams import start_region_hourly_means, stream_readings
+    base = run_dir(spark, "stream_region_hourly_means")
+    stream = stream_readings(spark, tables_dir, file_glob="readings.parquet")
+    start_region_hourly_means(stream, f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    return read_latest(spark, f"{base}/out")
+
+
+def stream_station_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .streaming.epochs import read_latest
+    from .streaming.readings_streams import start_station_latest, stream_readings
+    base = run_dir(spark, "stream_station_latest")
+    stream = stream_readings(spark, tables_dir, file_glob="readings.parquet")
+    start_station_latest(stream, f"{base}/out", f"{base}/checkpoint").awaitTermination()
+    return read_latest(spark, f"{base}/out")
+
+
+def stream_bad_air_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .streaming.readings_streams import read_alerts, start_bad_air_alerts, stream_readings
+    base = run_dir(spark, "stream_bad_air_alerts")
+    stream = stream_readings(spark, tables_dir, file_glob="readings.parquet")
+    start_bad_air_alerts(stream, f"{base}/alerts", f"{base}/checkpoint").awaitTermination()
+    return read_alerts(spark, f"{base}/alerts")

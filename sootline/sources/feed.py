@@ -72,13 +72,18 @@ def with_envelope(pages: DataFrame, item_schema: T.StructType = ITEM_SCHEMA) ->
     )
 
 
+def _env(df: DataFrame, item_schema: T.StructType = ITEM_SCHEMA) -> DataFrame:
+    """Responses with their parsed envelope; already parsed responses are used as they are."""
+    return df if "accepted" in df.columns else with_envelope(df, item_schema)
+
+
 def _count_items(items: Column) -> Column:
     return F.when(items.isNull(), F.lit(0)).otherwise(F.size(items))
 
 
 def envelope_status(pages: DataFrame) -> DataFrame:
     """Per response: HTTP status, well-formedness, result code and message, paging, items."""
-    env = with_envelope(pages)
+    env = _env(pages)
     ok = F.col("well_formed")
     body = "doc.body"
     return env.select(
@@ -96,7 +101,7 @@ def envelope_status(pages: DataFrame) -> DataFrame:
 
 def rejected_responses(pages: DataFrame) -> DataFrame:
     """Responses that cannot be ingested, with the reason and the result code when readable."""
-    env = with_envelope(pages)
+    env = _env(pages)
     return env.where(~F.col("accepted")).select(
         "request_id", "requested_at", "http_status", "result_code", "reason", "payload",
     )
@@ -107,7 +112,7 @@ def accepted_items(pages: DataFrame) -> DataFrame:
 
     Empty or absent tags are NULL; unknown tags are ignored.
     """
-    env = with_envelope(pages).where("accepted")
+    env = _env(pages).where("accepted")
     items = env.select(
         "request_id", "requested_at",
         F.posexplode(F.col("doc.body.items.item")).alias("pos", "item"),
@@ -130,6 +135,6 @@ MANUAL_ITEM_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in MAN
 
 def manual_items(pages: DataFrame) -> DataFrame:
     """The five manual-export fields of every accepted item: absent tags NULL, empty tags ''."""
-    env = with_envelope(pages, MANUAL_ITEM_SCHEMA).where("accepted")
+    env = _env(pages, MANUAL_ITEM_SCHEMA).where("accepted")
     items = env.select(F.explode(F.col("doc.body.items.item")).alias("item"))
     return items.select(*[F.col(f"item.{c}").alias(c) for c in MANUAL_COLUMNS])
