@@ -27,10 +27,25 @@ def latest_snapshot(readings: DataFrame) -> DataFrame:
 
 
 def greatest_valid_stamp(readings: DataFrame) -> str | None:
-    """The greatest ``collected_at`` that is a valid stamp, or None."""
+    """The greatest ``collected_at`` that is a valid stamp, or None.
+
+    The plain column maximum is tried first (a cheap aggregate); only when it is not a
+    valid stamp is the maximum taken again over valid stamps.
+    """
+    top = latest_stamp(readings)
+    if top is None or _valid_text(top):
+        return top
     return readings.where(is_stamp("collected_at")).agg(F.max("collected_at")).first()[0]
 
 
+def _valid_text(text: str) -> bool:
+    try:
+        dt.datetime.strptime(text, PY_STAMP_FORMAT)
+    except ValueError:
+        return False
+    return len(text) == 19
+
+
 def collected_since(
     readings: DataFrame,
     span: dt.timedelta,

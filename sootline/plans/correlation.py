@@ -25,20 +25,41 @@ def _pollutant_values(df: DataFrame) -> DataFrame:
     return df.select("sidoName", *[as_double(src).alias(name) for name, src in POLLUTANTS])
 
 
-def _pair(a: str, b: str) -> str:
-    i, j = sorted((NAMES.index(a), NAMES.index(b)))
-    return f"{NAMES[i]}_{NAMES[j]}"
+def _pair_moments(df: DataFrame, pairs: list[tuple[str, str]], keys: list[str]) -> DataFrame:
+    """Per key and pollutant pair: count and second moments over rows where both are present.
+
+    Each row is unfolded into one row per complete pair before a small aggregation
+    (four Welford-style aggregates), which combines map-side: the partial result per
+    task is one row per key and pair, whatever the input size.
+    """
+    cells = F.array(
+        *[
+            F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.col(a).alias("xv"), F.col(b).alias("yv"))
+            for a, b in pairs
+        ]
+    )
+    long = _pollutant_values(df).select(*keys, F.inline(cells)).where(
+        F.col("xv").isNotNull() & F.col("yv").isNotNull()
+    )
+    return long.groupBy(*keys, "x", "y").agg(*pair_moment_aggs("m", F.col("yv"), F.col("xv")))
 
 
-def _all_pair_aggs() -> list[Column]:
-    aggs: list[Column] = []
-    for a, b in combinations_with_replacement(NAMES, 2):
-        aggs.extend(pair_moment_aggs(_pair(a, b), F.col(b), F.col(a)))
-    return aggs
+def _all_pairs() -> list[tuple[str, str]]:
+    return list(combinations_with_replacement(NAMES, 2))
 
 
-def _coefficients(agg_row: DataFrame) -> DataFrame:
-    return agg_row.select(*[pearson(_pair(a, b)).alias(_pair(a, b)) for a, b in combinations_with_replacement(NAMES, 2)])
+def _cells(rows: DataFrame) -> DataFrame:
+    """All 36 ordered cells (x, y) with the unrounded coefficient ``raw``; undefined cells are NULL."""
+    moments = _pair_moments(rows, _all_pairs(), []).select("x", "y", pearson("m").alias("raw"))
+    both_ways = F.when(
+        F.col("x") == F.col("y"), F.array(F.struct("x", "y", "raw"))
+    ).otherwise(
+        F.array(F.struct("x", "y", "raw"), F.struct(F.col("y").alias("x"), F.col("x").alias("y"), "raw"))
+    )
+    mirrored = moments.select(F.inline(both_ways))
+    grid = F.array(*[F.struct(F.lit(a).alias("x"), F.lit(b).alias("y")) for a in NAMES for b in NAMES])
+    all_cells = rows.sparkSession.range(1).select(F.inline(grid))
+    return all_cells.join(mirrored, ["x", "y"], "left")
 
 
 def correlation_matrix(rows: DataFrame) -> DataFrame:
@@ -47,17 +68,11 @@ def correlation_matrix(rows: DataFrame) -> DataFrame:
     Symmetric; undefined coefficients (fewer than two complete pairs or zero variance,
     the diagonal included) are NULL. An empty input gives six rows of NULL.
     """
-    coef = _coefficients(_pollutant_values(rows).agg(*_all_pair_aggs()))
-    matrix_rows = F.array(
-        *[
-            F.struct(
-                F.lit(a).alias("pollutant"),
-                *[half_even(F.col(_pair(a, b)), 3).alias(b) for b in NAMES],
-            )
-            for a in NAMES
-        ]
+    cells = _cells(rows)
+    wide = cells.groupBy(F.col("x").alias("pollutant")).agg(
+        *[F.max(F.when(F.col("y") == n, F.col("raw"))).alias(n) for n in NAMES]
     )
-    return coef.select(F.inline(matrix_rows))
+    return wide.select("pollutant", *[half_even(F.col(n), 3).alias(n) for n in NAMES])
 
 
 def pollutant_correlation_7d(
@@ -82,19 +97,7 @@ def corr_cells(
     ``label`` the two-decimal text, both from the unrounded coefficient.
     """
     rows = collected_since(readings, dt.timedelta(days=days), as_of, offset)
-    coef = _coefficients(_pollutant_values(rows).agg(*_all_pair_aggs()))
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(a).alias("x"),
-                F.lit(b).alias("y"),
-                F.col(_pair(a, b)).alias("raw"),
-            )
-            for a in NAMES
-            for b in NAMES
-        ]
-    )
-    return coef.select(F.inline(cells)).select(
+    return _cells(rows).select(
         "x",
         "y",
         half_even(F.col("raw"), 3).alias("r"),
@@ -104,24 +107,20 @@ def corr_cells(
 
 
 def region_pollutant_correlation(readings: DataFrame) -> DataFrame:
-    """Per region and pollutant pair (x before y): unrounded Pearson r and the pair count."""
+    """Per region and pollutant pair (x before y): unrounded Pearson r and the pair count.
+
+    Pairs with no complete row in a region are reported with ``n_pairs`` 0 and NULL r.
+    """
     pairs = [(a, b) for i, a in enumerate(NAMES) for b in NAMES[i + 1:]]
-    aggs: list[Column] = []
-    for a, b in pairs:
-        aggs.extend(pair_moment_aggs(_pair(a, b), F.col(b), F.col(a)))
-    per_region = _pollutant_values(readings).groupBy(F.col("sidoName").alias("region")).agg(*aggs)
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(a).alias("x"),
-                F.lit(b).alias("y"),
-                pearson(_pair(a, b)).alias("r"),
-                F.col(f"{_pair(a, b)}__n").alias("n_pairs"),
-            )
-            for a, b in pairs
-        ]
+    moments = _pair_moments(readings, pairs, ["sidoName"]).select(
+        F.col("sidoName").alias("region"), "x", "y", pearson("m").alias("r"), F.col("m__n").alias("n_pairs")
+    )
+    grid = F.array(*[F.struct(F.lit(a).alias("x"), F.lit(b).alias("y")) for a, b in pairs])
+    regions = readings.select(F.col("sidoName").alias("region")).distinct()
+    all_cells = regions.select("region", F.inline(grid))
+    return all_cells.join(moments, ["region", "x", "y"], "left").select(
+        "region", "x", "y", "r", F.coalesce("n_pairs", F.lit(0)).alias("n_pairs")
     )
-    return per_region.select("region", F.inline(cells))
 
 
 def pm25_pm10_fit(readings: DataFrame) -> DataFrame:

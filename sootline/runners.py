@@ -14,11 +14,11 @@ from .sources.tables import read_readings, read_table, table_stats as _table_sta
 
 
 def latest_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse.latest_preview(read_readings(spark, tables_dir))
+    return warehouse.latest_preview(read_readings(spark, tables_dir, spread=False))
 
 
 def region_latest_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse.region_latest_averages(read_readings(spark, tables_dir))
+    return warehouse.region_latest_averages(read_readings(spark, tables_dir, spread=False))
 
 
 def region_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def station_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grade_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse.grade_distribution(read_readings(spark, tables_dir))
+    return warehouse.grade_distribution(read_readings(spark, tables_dir, spread=False))
 
 
 def region_recent_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,11 +62,11 @@ def pm25_pm10_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse.value_counts(read_readings(spark, tables_dir))
+    return warehouse.value_counts(read_readings(spark, tables_dir, spread=False))
 
 
 def head_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warehouse.head_rows(read_readings(spark, tables_dir))
+    return warehouse.head_rows(read_readings(spark, tables_dir, spread=False))
 
 
 def table_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def region_grade_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grade_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.grade_history(read_readings(spark, tables_dir))
+    return summaries.grade_history(read_readings(spark, tables_dir, spread=False))
 
 
 def snapshot_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stations.station_latest_reading(read_readings(spark, tables_dir))
+    return stations.station_latest_reading(read_readings(spark, tables_dir, spread=False))
 
 
 def grade_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def station_offline_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_bad_air_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stations.station_bad_air_hours(read_readings(spark, tables_dir))
+    return stations.station_bad_air_hours(read_readings(spark, tables_dir, spread=False))
 
 
 def station_rolling_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,11 +138,11 @@ def station_rolling_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reading_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.reading_dedup(read_readings(spark, tables_dir))
+    return quality.reading_dedup(read_readings(spark, tables_dir, spread=False))
 
 
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.duplicate_keys(read_readings(spark, tables_dir))
+    return quality.duplicate_keys(read_readings(spark, tables_dir, spread=False))
 
 
 def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

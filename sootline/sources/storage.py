@@ -39,3 +39,8 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     """The sub-folders directly inside ``folder``."""
     fs, p = _fs(spark, folder)
     return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def file_size(spark: SparkSession, path: str) -> int:
+    fs, p = _fs(spark, path)
+    return int(fs.getFileStatus(p).getLen())

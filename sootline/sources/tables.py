@@ -20,10 +20,39 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The measurement table with its 29 text columns, in table order."""
-    df = spark.read.schema(READING_SCHEMA).parquet(table_path(tables_dir, "readings"))
-    return df.select(*READING_COLUMNS)
+def _bytes(text: str) -> int:
+    """A Spark size setting ('134217728b', '128m', '1g') in bytes."""
+    t = str(text).strip().lower().rstrip("b")
+    scale = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}.get(t[-1:], 1)
+    return int(float(t.rstrip("kmgt")) * scale)
+
+
+def spread_narrow_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan that would run in fewer tasks than the cluster has cores.
+
+    A table stored as one unsplittable Parquet file (a single row group) is read by a
+    single task, so all the text parsing that follows would run on one core. Such a scan
+    is repartitioned over the default parallelism; a scan of many files or large files
+    already has enough tasks and is left untouched (no extra shuffle at scale).
+    """
+    from .storage import file_size
+
+    files = df.inputFiles()
+    max_bytes = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728b"))
+    total = sum(file_size(spark, f) for f in files)
+    estimated = max(len(files), -(-total // max_bytes))
+    target = spark.sparkContext.defaultParallelism
+    return df.repartition(target) if estimated < target else df
+
+
+def read_readings(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
+    """The measurement table with its 29 text columns, in table order.
+
+    ``spread`` spreads a narrow scan over all cores (see :func:`spread_narrow_scan`); jobs
+    that only move whole rows (top-k, dedup) skip it, since the shuffle would cost more.
+    """
+    df = spark.read.schema(READING_SCHEMA).parquet(table_path(tables_dir, "readings")).select(*READING_COLUMNS)
+    return spread_narrow_scan(spark, df) if spread else df
 
 
 def table_stats(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> DataFrame:
