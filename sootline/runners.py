@@ -264,3 +264,8 @@ def stream_bad_air_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = stream_readings(spark, tables_dir, file_glob="readings.parquet")
     start_bad_air_alerts(stream, f"{base}/alerts", f"{base}/checkpoint").awaitTermination()
     return read_alerts(spark, f"{base}/alerts")
+
+
+def analysis_notebook_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from .plans.report import analysis_notebook_report as run
+    return run(spark, read_readings(spark, tables_dir), f"{run_dir(spark, 'analysis_notebook_report')}/report")
