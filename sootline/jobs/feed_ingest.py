@@ -77,5 +77,5 @@ def manual_snapshot_ingest(spark: SparkSession, pages: DataFrame, out: ManualIng
 
 
 def ingested_row_count(table: DataFrame) -> DataFrame:
-    """Rows in a measurement table (the check the reference prints after each load)."""
+    """Rows in a measurement table, the check made after each load."""
     return table.agg(F.count(F.lit(1)).alias("n_rows"))

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, functions as F
 
-from ..functions.values import rounded_mean, rounded_mean_aggs
+from ..functions.values import as_decimal, rounded_mean
 
 # (output name, source column, rounding digits) of the seven standard means.
 SEVEN_MEANS = [
@@ -37,10 +37,11 @@ def grouped_means(
     Output columns: the keys, the means in the given order, then the extra aggregates.
     A group without any present value gets a NULL mean.
     """
+    parsed = df.select("*", *[as_decimal(source).alias(f"{name}__v") for name, source, _ in means])
     aggs: list[Column] = []
-    for name, source, _ in means:
-        aggs.extend(rounded_mean_aggs(name, source))
-    grouped = df.groupBy(*keys).agg(*aggs, *extra)
+    for name, _, _ in means:
+        aggs += [F.sum(f"{name}__v").alias(f"{name}__sum"), F.count(f"{name}__v").alias(f"{name}__n")]
+    grouped = parsed.groupBy(*keys).agg(*aggs, *extra)
     key_cols = grouped.columns[: len(keys)]
     extra_names = grouped.columns[len(keys) + 2 * len(means):]
     return grouped.select(

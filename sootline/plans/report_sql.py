@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def report_sql() -> dict[str, str]:
     """Report name -> SQL text, for every ``.sql`` file shipped with the plans."""
     out = {}
     for entry in resources.files(__package__).iterdir():

@@ -1,13 +1,13 @@
-"""Every report that ships reference SQL must return the same rows as that SQL."""
+"""Every report that ships a SQL statement must return the same rows as that SQL."""
 
 import pytest
 
 from sootline import runners
-from sootline.plans.reference_sql import reference_sql
+from sootline.plans.report_sql import report_sql
 
 from .compare import assert_same_rows, duck_rows
 
-SQL = reference_sql()
+SQL = report_sql()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
