@@ -37,11 +37,13 @@ def spread_narrow_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
     """
     from .storage import file_size
 
+    target = spark.sparkContext.defaultParallelism
     files = df.inputFiles()
+    if len(files) >= target:
+        return df
     max_bytes = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728b"))
     total = sum(file_size(spark, f) for f in files)
     estimated = max(len(files), -(-total // max_bytes))
-    target = spark.sparkContext.defaultParallelism
     return df.repartition(target) if estimated < target else df
 
 
