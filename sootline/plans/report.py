@@ -13,6 +13,8 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.times import PY_STAMP_FORMAT
+from ..operators.snapshots import greatest_valid_stamp
 from ..sources.sinks import write_csv_export
 from . import correlation, warehouse
 
@@ -53,6 +55,9 @@ def analysis_notebook_report(
     The table check (row and column count) is the first section.
     """
     out = out.rstrip("/")
+    if as_of is None:
+        latest = greatest_valid_stamp(readings)
+        as_of = dt.datetime.strptime(latest, PY_STAMP_FORMAT) if latest else dt.datetime(1970, 1, 1)
     sections = {
         "table_check": readings.groupBy().count().selectExpr(f"{len(readings.columns)} AS n_columns", "count AS n_rows"),
         "region_pm25_24h": warehouse.region_pm25_24h(readings, as_of, 24, offset),

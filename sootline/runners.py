@@ -174,7 +174,7 @@ def approx_daily_distinct_stations(spark: SparkSession, tables_dir: str) -> Data
 
 
 def landing_file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.landing_file_profile(read_table(spark, tables_dir, "landing_files"))
+    return landing.landing_file_profile(read_table(spark, tables_dir, "landing_files", spread=True))
 
 
 def landing_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,23 +186,23 @@ def landing_day_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.landing_row_validation(read_table(spark, tables_dir, "landing_files"))
+    return landing.landing_row_validation(read_table(spark, tables_dir, "landing_files", spread=True))
 
 
 def xml_envelope_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.xml_envelope_status(read_table(spark, tables_dir, "feed_pages"))
+    return feed.xml_envelope_status(read_table(spark, tables_dir, "feed_pages", spread=True))
 
 
 def feed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.feed_items(read_table(spark, tables_dir, "feed_pages"))
+    return feed.feed_items(read_table(spark, tables_dir, "feed_pages", spread=True))
 
 
 def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.feed_quarantine(read_table(spark, tables_dir, "feed_pages"))
+    return feed.feed_quarantine(read_table(spark, tables_dir, "feed_pages", spread=True))
 
 
 def feed_page_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.feed_page_completeness(read_table(spark, tables_dir, "feed_pages"))
+    return feed.feed_page_completeness(read_table(spark, tables_dir, "feed_pages", spread=True))
 
 
 # Jobs and streams. Each run writes under a fresh folder of the session's shared folder.
@@ -211,14 +211,14 @@ def hourly_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     from .jobs.feed_ingest import FeedIngestOutputs, hourly_feed_ingest as run
     base = run_dir(spark, "hourly_feed_ingest")
     out = FeedIngestOutputs(f"{base}/work", f"{base}/landing", f"{base}/readings", f"{base}/status", f"{base}/quarantine")
-    return run(spark, read_table(spark, tables_dir, "feed_pages"), out)
+    return run(spark, read_table(spark, tables_dir, "feed_pages", spread=True), out)
 
 
 def manual_snapshot_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     from .jobs.feed_ingest import ManualIngestOutputs, manual_snapshot_ingest as run
     base = run_dir(spark, "manual_snapshot_ingest")
     out = ManualIngestOutputs(f"{base}/work", f"{base}/export", f"{base}/region_counts", f"{base}/readings")
-    return run(spark, read_table(spark, tables_dir, "feed_pages"), out)
+    return run(spark, read_table(spark, tables_dir, "feed_pages", spread=True), out)
 
 
 def history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,7 +228,7 @@ def history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def readings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     from .jobs.upsert import landed_with_metadata, merge_by_key
-    landed = landed_with_metadata(read_table(spark, tables_dir, "landing_files"))
+    landed = landed_with_metadata(read_table(spark, tables_dir, "landing_files", spread=True))
     return merge_by_key(read_readings(spark, tables_dir), landed)
 
 

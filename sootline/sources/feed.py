@@ -56,7 +56,9 @@ def parse_payload(payload: Column | str = "payload", item_schema: T.StructType =
 
 def with_envelope(pages: DataFrame, item_schema: T.StructType = ITEM_SCHEMA) -> DataFrame:
     """Add ``doc`` (parsed envelope), ``well_formed``, ``result_code``, ``accepted`` and ``reason``."""
-    parsed = pages.withColumn("doc", parse_payload("payload", item_schema))
+    # The parse is the output of a one-row generator, so it runs once per response:
+    # predicates on its fields cannot be pushed below it and re-evaluate the parse.
+    parsed = pages.select("*", F.explode(F.array(parse_payload("payload", item_schema))).alias("doc"))
     well_formed = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
     code = F.when(well_formed, F.col("doc.header.resultCode"))
     reason = (

@@ -88,8 +88,10 @@ def file_lines(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = keep or ["file_path"]
     positions = [F.array_position(F.col("header"), c).cast("int").alias(f"_p_{c}") for c in READING_COLUMNS]
     with_header = files.select(*keep, header_columns("content").alias("header"), "content")
-    lines = with_header.select(
-        *keep, "header", *positions,
+    # Header positions are computed once per file, before the file is split into lines.
+    per_file = with_header.select(*keep, "header", *positions, "content")
+    lines = per_file.select(
+        *keep, "header", *[f"_p_{c}" for c in READING_COLUMNS],
         F.posexplode(F.split("content", "\n", -1)).alias("pos", "line"),
     )
     return lines.withColumn("is_record", (F.col("pos") > 0) & (F.col("line") != ""))

@@ -15,9 +15,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Open one table stored as Parquet under ``tables_dir``; fails when it is absent."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Open one table stored as Parquet under ``tables_dir``; fails when it is absent.
+
+    ``spread`` spreads a narrow scan over all cores, for tables whose rows are heavy to
+    parse (whole files, whole responses).
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread_narrow_scan(spark, df) if spread else df
 
 
 def _bytes(text: str) -> int:
