@@ -106,3 +106,37 @@ def test_landing_csv_has_bom_and_hour_files(spark, tmp_path):
     back = spark.read.option("header", True).csv(str(tmp_path / "land"))
     assert sorted(r.stationName for r in back.collect()) == ["가", "나, 다"]
     assert with_bom_header(rows).columns[0] == "﻿stationName"
+
+
+def test_upsert_day_table_rewrites_only_touched_days(spark, tmp_path):
+    from sootline.jobs.upsert import upsert_day_table
+
+    table = frame(spark, [
+        reading(stationName="A", collected_at="2026-01-01 01:00:00", pm10Value="1"),
+        reading(stationName="A", collected_at="2026-01-02 01:00:00", pm10Value="2"),
+        reading(stationName="Z", collected_at=None, pm10Value="0"),
+    ])
+    root = str(tmp_path / "by_day")
+    compact_history(spark, table, root)
+    # Made-up landed file: replaces one key of 2026-01-02, adds one key, and holds a row without a stamp.
+    content = HEADER + "\n" + "\n".join([
+        ",".join(["A"] + [""] * 5 + ["", "", "9"] + [""] * 19 + ["2026-01-02 01:00:00"]),
+        ",".join(["B"] + [""] * 27 + ["2026-01-02 02:00:00"]),
+        ",".join(["C"] + [""] * 28),
+    ]) + "\n"
+    files = spark.createDataFrame(
+        [("landing/x/2026-01-02/data_2026-01-02_01.csv", content)], "file_path string, content string"
+    ).selectExpr("file_path", "timestamp'2026-01-02 03:00:00' AS modified_at", "content")
+    assert upsert_day_table(spark, root, files, str(tmp_path / "staging")) == 1
+    after = spark.read.parquet(root)
+    got = {(r.stationName, r.collected_at): r.pm10Value for r in after.collect()}
+    assert got == {
+        ("A", "2026-01-01 01:00:00"): "1",
+        ("A", "2026-01-02 01:00:00"): "9",
+        ("B", "2026-01-02 02:00:00"): None,
+        ("Z", None): "0",
+    }
+    assert upsert_day_table(spark, root, files, str(tmp_path / "staging2")) == 1
+    again = {(r.stationName, r.collected_at): r.pm10Value for r in spark.read.parquet(root).collect()}
+    assert again == got
+    assert spark.read.parquet(str(tmp_path / "staging" / "unstamped")).where("origin = 'landed'").count() == 1
