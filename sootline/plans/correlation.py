@@ -149,3 +149,24 @@ def pm25_pm10_fit(readings: DataFrame) -> DataFrame:
         F.when(ok, F.col("avg_y") - slope * F.col("avg_x")).alias("intercept"),
         F.when(ok & (syy > 0), (sxy * sxy) / (sxx * syy)).alias("r2"),
     )
+
+
+def pm25_gap_fill(readings: DataFrame) -> DataFrame:
+    """Readings with a PM10 value but no PM2.5 value, with PM2.5 estimated from their region's line.
+
+    The line is :func:`pm25_pm10_fit` over the whole table; rows of a region without a
+    defined line get a NULL estimate. The fit has one row per region, so the join meets
+    a small side that adaptive execution broadcasts.
+    """
+    fit = pm25_pm10_fit(readings).select(F.col("region").alias("sidoName"), "slope", "intercept")
+    gaps = readings.where(is_decimal("pm10Value") & ~is_decimal("pm25Value")).select(
+        "sidoName", "stationName", "collected_at", "pm25Value", as_double("pm10Value").alias("pm10")
+    )
+    return gaps.join(fit, "sidoName", "left").select(
+        F.col("sidoName").alias("region"),
+        F.col("stationName").alias("station"),
+        "collected_at",
+        F.col("pm25Value").alias("pm25_raw"),
+        "pm10",
+        (F.col("slope") * F.col("pm10") + F.col("intercept")).alias("pm25_estimate"),
+    )

@@ -160,3 +160,30 @@ def station_rolling_24h(readings: DataFrame) -> DataFrame:
         F.col("n_pm10").cast("bigint"),
         F.col("n_pm25").cast("bigint"),
     )
+
+
+# Limits for a daily exceedance report, in µg/m³.
+PM25_LIMIT = 35
+PM10_LIMIT = 80
+
+
+def station_exceedance_hours(readings: DataFrame, pm25_limit: float = PM25_LIMIT, pm10_limit: float = PM10_LIMIT) -> DataFrame:
+    """Per station and local collection day: readings above the PM2.5 and PM10 limits.
+
+    Counts are of readings (repeats included) whose value is present and strictly above
+    the limit, next to the number of readings with a present value.
+    """
+    from ..functions.times import local_day
+    from ..functions.values import as_double
+
+    pm25, pm10 = as_double("pm25Value"), as_double("pm10Value")
+    return (
+        readings.where(F.col("collected_at").isNotNull())
+        .groupBy(*_station(), local_day().alias("day"))
+        .agg(
+            F.count(pm25).alias("n_pm25"),
+            F.count(F.when(pm25 > pm25_limit, F.lit(1))).alias("n_pm25_over"),
+            F.count(pm10).alias("n_pm10"),
+            F.count(F.when(pm10 > pm10_limit, F.lit(1))).alias("n_pm10_over"),
+        )
+    )

@@ -269,3 +269,11 @@ def stream_bad_air_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def analysis_notebook_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from .plans.report import analysis_notebook_report as run
     return run(spark, read_readings(spark, tables_dir), f"{run_dir(spark, 'analysis_notebook_report')}/report")
+
+
+def station_exceedance_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stations.station_exceedance_hours(read_readings(spark, tables_dir))
+
+
+def pm25_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return correlation.pm25_gap_fill(read_readings(spark, tables_dir))
