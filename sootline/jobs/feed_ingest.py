@@ -33,7 +33,9 @@ class FeedIngestOutputs:
 def parse_once(spark: SparkSession, pages: DataFrame, work: str) -> DataFrame:
     """Parse every payload once and keep the parsed responses in ``work``."""
     path = f"{work}/parsed_responses"
-    with_envelope(pages).write.mode("overwrite").parquet(path)
+    parsed = with_envelope(pages)
+    # Accepted payloads live on in the parsed items; only rejected ones are kept as text.
+    parsed.withColumn("payload", F.when(~F.col("accepted"), F.col("payload"))).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ..plans.landing import landing_schema_drift
 from ..schema import READING_COLUMNS
 from ..sources.landing import landed_records, stream_landing_files
 
@@ -35,6 +36,43 @@ def start_landing_load(
     return writer.start()
 
 
-def load_landed_files(spark: SparkSession, landing_root: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Take in every landed file not yet loaded, then return."""
-    start_landing_load(spark, landing_root, table, checkpoint, max_files_per_trigger).awaitTermination()
+def start_header_check(
+    spark: SparkSession,
+    landing_root: str,
+    report: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Check each arriving file's header against the fixed schema; one report row per file."""
+    files = stream_landing_files(spark, landing_root, max_files_per_trigger)
+    writer = (
+        landing_schema_drift(files).writeStream.format("parquet")
+        .option("path", report)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def load_landed_files(
+    spark: SparkSession,
+    landing_root: str,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    header_report: str | None = None,
+) -> None:
+    """Take in every landed file not yet loaded, then return.
+
+    With ``header_report``, each new file's header is also checked against the fixed
+    schema and reported there (its own checkpoint sits beside the load's).
+    """
+    queries = [start_landing_load(spark, landing_root, table, checkpoint, max_files_per_trigger)]
+    if header_report:
+        queries.append(
+            start_header_check(spark, landing_root, header_report, f"{checkpoint.rstrip('/')}_headers", max_files_per_trigger)
+        )
+    for q in queries:
+        q.awaitTermination()

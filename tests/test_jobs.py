@@ -140,3 +140,26 @@ def test_upsert_day_table_rewrites_only_touched_days(spark, tmp_path):
     again = {(r.stationName, r.collected_at): r.pm10Value for r in spark.read.parquet(root).collect()}
     assert again == got
     assert spark.read.parquet(str(tmp_path / "staging" / "unstamped")).where("origin = 'landed'").count() == 1
+
+
+def test_hourly_feed_ingest_outputs(spark, odd_dir, tmp_path):
+    from sootline.jobs.feed_ingest import FeedIngestOutputs, hourly_feed_ingest
+    from sootline.sources.feed import feed_readings
+    from sootline.sources.tables import read_table
+
+    pages = read_table(spark, odd_dir, "feed_pages")
+    out = FeedIngestOutputs(*(str(tmp_path / p) for p in ["work", "landing", "table", "status", "quarantine"]))
+    rows = hourly_feed_ingest(spark, pages, out)
+    expected = feed_readings(pages)
+    assert sorted(map(tuple, rows.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    assert spark.read.parquet(out.status).count() == pages.count()
+    table = spark.read.parquet(out.table)
+    assert table.columns == READING_COLUMNS and table.count() == expected.count()
+    quarantined = {r.request_id: r.payload for r in spark.read.parquet(out.quarantine).collect()}
+    originals = {r.request_id: r.payload for r in pages.collect()}
+    assert quarantined and all(originals[k] == v for k, v in quarantined.items())
+    landed = spark.read.option("header", True).option("encoding", "UTF-8").csv(out.landing)
+    assert landed.count() == expected.count()
+    hours = {(r.collected_date, r.collected_hour) for r in landed.select("collected_date", "collected_hour").distinct().collect()}
+    stamps = {(r.collected_at[:10], int(r.collected_at[11:13])) for r in expected.select("collected_at").distinct().collect()}
+    assert {(str(d), int(h)) for d, h in hours} == stamps

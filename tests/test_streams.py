@@ -35,9 +35,12 @@ def test_landing_load_reruns_and_resumes(spark, tmp_path):
     table, ckpt = str(tmp_path / "t"), str(tmp_path / "ck")
     land(1, ["A", "B"])
     (root / "data_2026-01-01_02.csv.part").write_text(header + "\nX", encoding="utf-8")
-    load_landed_files(spark, str(tmp_path / "landing"), table, ckpt)
-    load_landed_files(spark, str(tmp_path / "landing"), table, ckpt)
+    report = str(tmp_path / "headers")
+    load_landed_files(spark, str(tmp_path / "landing"), table, ckpt, header_report=report)
+    load_landed_files(spark, str(tmp_path / "landing"), table, ckpt, header_report=report)
     assert spark.read.parquet(table).count() == 2
+    checked = spark.read.parquet(report).collect()
+    assert len(checked) == 1 and checked[0].matches is True
     land(2, ["C"])
     load_landed_files(spark, str(tmp_path / "landing"), table, ckpt, max_files_per_trigger=1)
     got = spark.read.parquet(table)
