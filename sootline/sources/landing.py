@@ -146,3 +146,21 @@ def stream_landing_files(spark: SparkSession, root: str, max_files_per_trigger:
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("content"),
     )
+
+
+def read_csv_strict(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files whose header must name exactly the 29 columns, in order, as text.
+
+    Spark's CSV reader binds columns by position; with ``enforceSchema`` off it checks
+    each file's header against the schema and fails on a mismatch, so a reordered file
+    cannot silently swap columns. Use :func:`landed_records` for folders with drift.
+    """
+    from ..schema import READING_SCHEMA
+
+    return (
+        spark.read.schema(READING_SCHEMA)
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("pathGlobFilter", "*.csv")
+        .csv(path)
+    )

@@ -163,3 +163,27 @@ def test_hourly_feed_ingest_outputs(spark, odd_dir, tmp_path):
     hours = {(r.collected_date, r.collected_hour) for r in landed.select("collected_date", "collected_hour").distinct().collect()}
     stamps = {(r.collected_at[:10], int(r.collected_at[11:13])) for r in expected.select("collected_at").distinct().collect()}
     assert {(str(d), int(h)) for d, h in hours} == stamps
+
+
+def test_union_stamp_and_strict_csv(spark, tmp_path):
+    import datetime as dt
+
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import PySparkException
+
+    from sootline.operators.frames import stamp_poll, union_by_name
+    from sootline.sources.landing import read_csv_strict
+
+    wide = frame(spark, [reading(stationName="A", pm10Value="1")])
+    five = spark.createDataFrame([("B", "2026-01-01 01:00", "2", "3", "R")], "stationName string, dataTime string, pm10Value string, pm25Value string, sidoName string")
+    both = union_by_name([wide, five])
+    assert both.columns == READING_COLUMNS and both.count() == 2
+    instant = dt.datetime(2026, 1, 1, 15, 59, 59, 900000, tzinfo=dt.timezone.utc)
+    assert {r.collected_at for r in stamp_poll(both, instant).collect()} == {"2026-01-02 00:59:59"}
+    good = tmp_path / "good"
+    write(str(good / "a.csv"), "﻿" + HEADER + "\n" + ",".join(["A"] + [""] * 28) + "\n")
+    assert read_csv_strict(spark, str(good)).first().stationName == "A"
+    bad = tmp_path / "bad"
+    write(str(bad / "b.csv"), "mangName,stationName\nX,Y\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_csv_strict(spark, str(bad)).collect()
