@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, functions as F
 
-from ..functions.times import LOCAL_OFFSET, PY_STAMP_FORMAT, cutoff_stamp_text, is_stamp
+from ..functions.times import PY_STAMP_FORMAT, cutoff_stamp_text, is_stamp
 
 
 def latest_stamp(readings: DataFrame) -> str | None:
@@ -65,12 +65,3 @@ def collected_since(
         as_of = dt.datetime.strptime(latest, PY_STAMP_FORMAT)
     bound = cutoff_stamp_text(as_of, span, offset)
     return readings.where((F.col("collected_at") >= F.lit(bound)) & is_stamp("collected_at"))
-
-
-__all__ = [
-    "LOCAL_OFFSET",
-    "collected_since",
-    "greatest_valid_stamp",
-    "latest_snapshot",
-    "latest_stamp",
-]
