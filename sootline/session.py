@@ -28,14 +28,19 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster this setting must name storage every executor can reach. Only a local
     session without the setting gets a fresh private folder, set as its checkpoint dir.
     """
-    current = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    current = spark.conf.get(CHECKPOINT_KEY, None)
     if current:
         return current.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    try:
+        context = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext handle (Spark Connect)
+        raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder") from None
+    if context.getCheckpointDir():
+        return context.getCheckpointDir().rstrip("/")
+    if not context.master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="sootline-")
-    spark.sparkContext.setCheckpointDir(folder)
+    context.setCheckpointDir(folder)
     spark.conf.set(CHECKPOINT_KEY, folder)
     return folder
 

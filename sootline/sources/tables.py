@@ -42,7 +42,10 @@ def spread_narrow_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
     """
     from .storage import file_size
 
-    target = spark.sparkContext.defaultParallelism
+    try:
+        target = spark.sparkContext.defaultParallelism
+    except Exception:  # sessions without a local SparkContext handle (Spark Connect)
+        return df
     files = df.inputFiles()
     if len(files) >= target:
         return df
