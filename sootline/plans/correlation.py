@@ -129,7 +129,8 @@ def pm25_pm10_fit(readings: DataFrame) -> DataFrame:
     slope and intercept are NULL with fewer than two rows or no PM10 variance; r2 is
     also NULL when PM2.5 has no variance.
     """
-    rows = readings.where(is_decimal("pm10Value") & is_decimal("pm25Value")).select(
+    both = F.col("pm10Value").isNotNull() & F.col("pm25Value").isNotNull()
+    rows = readings.where(both & is_decimal("pm10Value") & is_decimal("pm25Value")).select(
         F.col("sidoName").alias("region"),
         as_double("pm10Value").alias("x"),
         as_double("pm25Value").alias("y"),
@@ -159,7 +160,7 @@ def pm25_gap_fill(readings: DataFrame) -> DataFrame:
     a small side that adaptive execution broadcasts.
     """
     fit = pm25_pm10_fit(readings).select(F.col("region").alias("sidoName"), "slope", "intercept")
-    gaps = readings.where(is_decimal("pm10Value") & ~is_decimal("pm25Value")).select(
+    gaps = readings.where(F.col("pm10Value").isNotNull() & is_decimal("pm10Value") & ~is_decimal("pm25Value")).select(
         "sidoName", "stationName", "collected_at", "pm25Value", as_double("pm10Value").alias("pm10")
     )
     return gaps.join(fit, "sidoName", "left").select(
