@@ -74,3 +74,29 @@ def test_hand_written_payloads(spark):
     assert reasons == {2: "result_code", 3: "malformed", 4: "http_error"}
     st = {r.request_id: r for r in envelope_status(pages).collect()}
     assert st[1].total_count == 1 and st[1].n_items == 1 and st[3].n_items == 0 and st[3].result_code is None
+
+
+def test_page_completeness(spark):
+    from sootline.plans.feed import feed_page_completeness
+
+    # Made-up poll: 250 items in pages of 100 need 3 pages; page 2 only failed, page 3 arrived.
+    def page(n, total=250):
+        return (
+            "<response><header><resultCode>00</resultCode></header><body><items><item><stationName>S"
+            f"</stationName></item></items><numOfRows>100</numOfRows><pageNo>{n}</pageNo>"
+            f"<totalCount>{total}</totalCount></body></response>"
+        )
+
+    rows = [
+        (1, "2026-01-01 03:00:05", 1, 100, 200, page(1)),
+        (2, "2026-01-01 03:00:06", 2, 100, 503, "<html>busy</html>"),
+        (3, "2026-01-01 03:00:07", 3, 100, 200, page(3)),
+        (4, "2026-01-01 04:00:05", 1, 1000, 200, page(1)),
+    ]
+    pages = spark.createDataFrame(rows, "request_id bigint, requested_at string, page_no int, num_of_rows int, http_status int, payload string")
+    pages = pages.withColumn("requested_at", pages.requested_at.cast("timestamp"))
+    got = {(r.poll_hour, r.num_of_rows): r for r in feed_page_completeness(pages).collect()}
+    first = got[("2026-01-01 12:00", 100)]
+    assert (first.total_count, first.pages_required, first.pages_present, first.missing_pages, first.complete) == (250, 3, [1, 3], [2], False)
+    second = got[("2026-01-01 13:00", 1000)]
+    assert second.pages_required == 1 and second.complete is True

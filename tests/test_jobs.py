@@ -187,3 +187,18 @@ def test_union_stamp_and_strict_csv(spark, tmp_path):
     write(str(bad / "b.csv"), "mangName,stationName\nX,Y\n")
     with pytest.raises((PySparkException, Py4JJavaError)):
         read_csv_strict(spark, str(bad)).collect()
+
+
+def test_notebook_report_writes_sections(spark, sf001, tmp_path):
+    import json
+
+    from sootline.plans.report import analysis_notebook_report
+
+    out = tmp_path / "report"
+    summary = {r.section: r for r in analysis_notebook_report(spark, read_readings(spark, sf001), str(out)).collect()}
+    assert set(summary) == {"table_check", "region_pm25_24h", "hourly_trend_7d", "pollutant_correlation_7d", "corr_cells"}
+    assert summary["corr_cells"].n_rows == 36 and summary["pollutant_correlation_7d"].n_rows == 6
+    spec = json.loads((out / "region_pm25_24h.vl.json").read_text(encoding="utf-8"))
+    assert spec["mark"] == "bar" and spec["data"]["url"].endswith("region_pm25_24h/csv")
+    check = spark.read.parquet(str(out / "table_check" / "parquet")).first()
+    assert check.n_rows == read_readings(spark, sf001).count() and check.n_columns == 29
