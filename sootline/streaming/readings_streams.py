@@ -3,12 +3,12 @@
 Nothing is dropped for lateness: a day loaded after later days still counts toward its
 own hours, because the state is keyed by the stamp's text, not bounded by a watermark.
 The keyed states are small (region x hour, one entry per station); alerts keep one
-entry per distinct alerting row to suppress exact repeats.
+fixed-size digest per distinct alerting row to suppress exact repeats.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.values import as_double, grade_label, rounded_mean, rounded_mean_aggs
@@ -46,9 +46,22 @@ def region_hourly_means(readings: DataFrame) -> DataFrame:
     return agg.select("region", "hour", rounded_mean("avg_pm10", 2), rounded_mean("avg_pm25", 2), "n_rows")
 
 
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of a whole row (NULL distinct from ''), a fixed-size key for exact dedup."""
+    return F.sha2(F.to_json(F.struct(*columns)), 256)
+
+
 def bad_air_alerts(readings: DataFrame) -> DataFrame:
-    """One alert per distinct row graded bad ('3') or very bad ('4') (batch or streaming)."""
-    alerting = readings.where(F.col("khaiGrade").isin(*ALERT_GRADES)).dropDuplicates(READING_COLUMNS)
+    """One alert per distinct row graded bad ('3') or very bad ('4') (batch or streaming).
+
+    Repeats are recognised by a digest of the whole row, so a streaming run keeps 64
+    bytes of state per distinct alerting row instead of the row itself.
+    """
+    alerting = (
+        readings.where(F.col("khaiGrade").isin(*ALERT_GRADES))
+        .withColumn("row_digest", row_digest(READING_COLUMNS))
+        .dropDuplicates(["row_digest"])
+    )
     return alerting.select(
         F.col("sidoName").alias("region"),
         F.col("stationName").alias("station"),
