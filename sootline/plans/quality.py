@@ -26,9 +26,12 @@ def reading_dedup(readings: DataFrame) -> DataFrame:
 
 def duplicate_keys(readings: DataFrame) -> DataFrame:
     """(stationName, collected_at) keys held by two or more rows, with their distinct-row count."""
+    # Rows are compared through a SHA-256 digest of the whole row: the shuffle carries the
+    # key and a fixed 64-byte digest instead of all 29 columns.
+    digest = F.sha2(F.to_json(F.struct(*READING_COLUMNS)), 256)
     versions = (
         readings.where(F.col("collected_at").isNotNull())
-        .groupBy(*READING_COLUMNS)
+        .groupBy("stationName", "collected_at", digest.alias("digest"))
         .agg(F.count(F.lit(1)).alias("copies"))
     )
     keys = versions.groupBy("stationName", "collected_at").agg(
