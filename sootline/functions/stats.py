@@ -32,5 +32,9 @@ def half_even(c: Column, digits: int) -> Column:
 
 
 def two_decimal_label(c: Column) -> Column:
-    """The value written with exactly two decimals, rounded half to even; NULL stays NULL."""
-    return F.when(c.isNotNull(), F.format_string("%.2f", F.bround(c, 2)))
+    """The value written with exactly two decimals, rounded half to even; NULL stays NULL.
+
+    A negative value keeps its minus sign even when it rounds to zero ('-0.00').
+    """
+    sign = F.when(c < 0, F.lit("-")).otherwise(F.lit(""))
+    return F.when(c.isNotNull(), F.concat(sign, F.format_string("%.2f", F.abs(F.bround(c, 2)))))

@@ -125,6 +125,6 @@ UNION ALL
 SELECT 'pm25' AS x, 'pm25' AS y, pm25_pm25 AS raw FROM c
 )
 SELECT x, y, round_even(raw, 3) AS r,
-  CASE WHEN raw IS NOT NULL THEN printf('%.2f', round_even(raw, 2)) END AS label,
+  CASE WHEN raw IS NOT NULL THEN (CASE WHEN raw < 0 THEN '-' ELSE '' END) || printf('%.2f', abs(round_even(raw, 2))) END AS label,
   abs(raw) > 0.5 AS strong
 FROM cells

@@ -101,3 +101,13 @@ def test_correlation_pairs_and_undefined(spark):
     assert m["o3"].o3 is None and m["so2"].o3 is None and m["pm10"].pm25 is None
     empty = correlation_matrix(rows.where(F.lit(False))).collect()
     assert len(empty) == 6 and all(v is None for r in empty for v in list(r)[1:])
+
+
+def test_two_decimal_labels(spark):
+    from sootline.functions.stats import half_even, two_decimal_label
+
+    values = [0.125, 0.135, -0.001, 0.7206, None, -0.555]
+    df = spark.createDataFrame([(v,) for v in values], "r double")
+    got = [tuple(r) for r in df.select(two_decimal_label(F.col("r")), half_even(F.col("r"), 3)).collect()]
+    assert [g[0] for g in got] == [f"{v:.2f}" if v is not None else None for v in values]
+    assert [g[1] for g in got] == [0.125, 0.135, -0.001, 0.721, None, -0.555]
