@@ -83,3 +83,30 @@ def test_name_variants_unicode_space(spark):
     ]
     got = [(x.region, x.clean_name, x.variants, x.n_rows) for x in station_name_variants(rows(spark, items)).collect()]
     assert got == [("R", "가나", sorted(["가나", "가나　", " 가나"]), 3)]
+
+
+def test_quality_edges(spark):
+    import datetime as dt
+
+    from sootline.plans.quality import measurement_lag_histogram, missing_value_profile
+    from sootline.plans.summaries import collection_gaps, snapshot_catalog
+
+    items = [
+        dict(sidoName="R", stationName="A", collected_at="2026-01-01 01:00:10", dataTime="2026-01-01 00:00", pm10Value="5"),
+        dict(sidoName="R", stationName="B", collected_at="2026-01-01 01:00:10", dataTime="2026-01-01 02:30", pm10Value="-"),
+        dict(sidoName="R", stationName="A", collected_at="2026-01-01 01:40:00", dataTime="2026-01-01 24:00", pm10Value=""),
+        dict(sidoName="R", stationName="A", collected_at="2026-01-01 04:00:00", dataTime=None, pm10Value="x1"),
+        dict(sidoName=None, stationName="C", collected_at="2026-01-01 99:00:00", dataTime="2026-01-01 04:00"),
+    ]
+    df = rows(spark, items)
+    hist = {x.lag_hours: (x.n, x.share) for x in measurement_lag_histogram(df).collect()}
+    assert hist == {1: (1, 0.5), -2: (1, 0.5), None: (3, None)}
+    gaps = {x.hour: x.n_polls for x in collection_gaps(df).collect()}
+    assert gaps == {"2026-01-01 01:00": 2, "2026-01-01 02:00": 0, "2026-01-01 03:00": 0}
+    prof = {(x.region, x.measure): (x.n_rows, x.n_numeric, x.n_dash, x.n_null, x.n_other) for x in missing_value_profile(df).collect()}
+    assert prof[("R", "pm10Value")] == (4, 1, 1, 1, 1) and prof[(None, "pm10Value")] == (1, 0, 0, 1, 0)
+    cat = {x.collected_at: x for x in snapshot_catalog(df).collect()}
+    assert set(cat) == {"2026-01-01 01:00:10", "2026-01-01 01:40:00", "2026-01-01 04:00:00"}
+    first = cat["2026-01-01 01:00:10"]
+    assert (first.n_rows, first.n_stations, first.local_hour, first.n_offline) == (2, 2, 1, 0)
+    assert first.collected_utc == dt.datetime(2025, 12, 31, 16, 0, 10)
