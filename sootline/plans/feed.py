@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.times import format_local
-from ..sources.feed import accepted_items, envelope_status, rejected_responses, with_envelope
+from ..sources.feed import _env, accepted_items, envelope_status, rejected_responses
 
 
 def xml_envelope_status(pages: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def feed_page_completeness(pages: DataFrame) -> DataFrame:
     page; pages held by no accepted response are listed as missing. Polls without an
     accepted first page have unknown requirements (NULL) and are never complete.
     """
-    env = with_envelope(pages).select(
+    env = _env(pages).select(
         format_local("requested_at", pattern="yyyy-MM-dd HH:00").alias("poll_hour"),
         "num_of_rows", "page_no", "accepted",
         F.col("doc.body.totalCount").try_cast("int").alias("total_count"),
