@@ -4,26 +4,59 @@ A snapshot is the set of rows of one poll; they share one ``collected_at`` text.
 Bounds are computed once as scalars and applied as plain comparisons on the raw text
 column, so they reach the Parquet scan as pushed filters (row groups are skipped by
 their min/max statistics).
+
+When the table is partitioned by local day (a ``day`` column, as written by history
+compaction), each bound is also applied to ``day``. The day is the stamp's first ten
+characters, so the result is the same, but whole day folders are pruned before any
+file is opened, and the latest day is read from the partition paths alone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.times import PY_STAMP_FORMAT, cutoff_stamp_text, is_stamp
 
 
+DAY = "day"
+_DAY_IN_PATH = re.compile(r"/day=([0-9]{4}-[0-9]{2}-[0-9]{2})/")
+
+
+def _is_day_partitioned(readings: DataFrame) -> bool:
+    return DAY in readings.columns
+
+
+def latest_partition_day(readings: DataFrame) -> str | None:
+    """The greatest ``day=`` partition among the table's files (file listing only)."""
+    days = {m.group(1) for f in readings.inputFiles() if (m := _DAY_IN_PATH.search(f))}
+    return max(days) if days else None
+
+
+def _since_day(readings: DataFrame, bound: str) -> Column:
+    return F.col(DAY) >= F.lit(bound[:10]) if _is_day_partitioned(readings) else F.lit(True)
+
+
 def latest_stamp(readings: DataFrame) -> str | None:
-    """The greatest non-NULL ``collected_at`` text of the table (one scalar)."""
-    return readings.agg(F.max("collected_at")).first()[0]
+    """The greatest non-NULL ``collected_at`` text of the table (one scalar).
+
+    On a day-partitioned table only the latest day's partition is scanned.
+    """
+    scope = readings
+    if _is_day_partitioned(readings):
+        day = latest_partition_day(readings)
+        if day is not None:
+            scope = readings.where(F.col(DAY) == F.lit(day))
+    return scope.agg(F.max("collected_at")).first()[0]
 
 
 def latest_snapshot(readings: DataFrame) -> DataFrame:
     """Rows of the table-wide latest snapshot (not each station's latest)."""
     stamp = latest_stamp(readings)
-    return readings.where(F.col("collected_at") == F.lit(stamp))
+    same_day = F.col(DAY) == F.lit(stamp[:10]) if stamp and _is_day_partitioned(readings) else F.lit(True)
+    return readings.where((F.col("collected_at") == F.lit(stamp)) & same_day)
 
 
 def greatest_valid_stamp(readings: DataFrame) -> str | None:
@@ -64,4 +97,6 @@ def collected_since(
             return readings.where(F.lit(False))
         as_of = dt.datetime.strptime(latest, PY_STAMP_FORMAT)
     bound = cutoff_stamp_text(as_of, span, offset)
-    return readings.where((F.col("collected_at") >= F.lit(bound)) & is_stamp("collected_at"))
+    return readings.where(
+        (F.col("collected_at") >= F.lit(bound)) & is_stamp("collected_at") & _since_day(readings, bound)
+    )

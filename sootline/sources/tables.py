@@ -65,6 +65,16 @@ def read_readings(spark: SparkSession, tables_dir: str, spread: bool = True) ->
     return spread_narrow_scan(spark, df) if spread else df
 
 
+def read_readings_by_day(spark: SparkSession, table_root: str) -> DataFrame:
+    """A day-partitioned measurement table (``<root>/day=<yyyy-MM-dd>/``), keeping ``day``.
+
+    The reports accept it as they accept the flat table; the time windows and the latest
+    snapshot then prune whole day partitions.
+    """
+    df = spark.read.parquet(table_root)
+    return df.select(*READING_COLUMNS, F.col("day").cast("string").alias("day"))
+
+
 def table_stats(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> DataFrame:
     """Row and column counts of each table, failing when any table is absent.
 

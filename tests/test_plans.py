@@ -42,3 +42,21 @@ def test_grade_counts_add_up_to_station_counts(spark, sf001):
     grades = warehouse.grade_distribution(r).groupBy("region").sum("n_stations").collect()
     averages = warehouse.region_latest_averages(r).collect()
     assert {g.region: g["sum(n_stations)"] for g in grades} == {a.region: a.n_stations for a in averages}
+
+
+def test_day_partitioned_table_prunes_and_agrees(spark, sf001, tmp_path):
+    from sootline.jobs.compaction import compact_history
+    from sootline.sources.tables import read_readings_by_day
+
+    flat = read_readings(spark, sf001, spread=False)
+    compact_history(spark, flat, str(tmp_path / "by_day"))
+    by_day = read_readings_by_day(spark, str(tmp_path / "by_day"))
+    for build in (warehouse.region_latest_averages, warehouse.region_pm25_24h, warehouse.hourly_trend_7d,
+                  correlation.pollutant_correlation_7d):
+        a = sorted(map(tuple, build(flat).collect()), key=repr)
+        b = sorted(map(tuple, build(by_day).collect()), key=repr)
+        assert a == b
+    text = plan_text(warehouse.region_latest_averages(by_day))
+    assert "PartitionFilters: [isnotnull(day" in text and "= 2026-04-27" in text
+    window = plan_text(warehouse.region_pm25_24h(by_day))
+    assert "PartitionFilters: [isnotnull(day" in window and ">= 2026-04-26" in window
