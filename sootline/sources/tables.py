@@ -25,6 +25,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
     return spread_narrow_scan(spark, df) if spread else df
 
 
+# Parquet bytes per task when a narrow scan is spread (compressed text columns: ~40k rows).
+SPREAD_BYTES = 512 * 1024
+
+
 def _bytes(text: str) -> int:
     """A Spark size setting ('134217728b', '128m', '1g') in bytes."""
     t = str(text).strip().lower().rstrip("b")
@@ -37,8 +41,9 @@ def spread_narrow_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
 
     A table stored as one unsplittable Parquet file (a single row group) is read by a
     single task, so all the text parsing that follows would run on one core. Such a scan
-    is repartitioned over the default parallelism; a scan of many files or large files
-    already has enough tasks and is left untouched (no extra shuffle at scale).
+    is repartitioned over up to the default parallelism, one task per ``SPREAD_BYTES`` of
+    input; a scan of many files or large files already has enough tasks and is left
+    untouched (no extra shuffle at scale), and a tiny table is not worth a shuffle.
     """
     from .storage import file_size
 
@@ -52,6 +57,8 @@ def spread_narrow_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
     max_bytes = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728b"))
     total = sum(file_size(spark, f) for f in files)
     estimated = max(len(files), -(-total // max_bytes))
+    # No more tasks than the input can keep busy: about one per SPREAD_BYTES of Parquet.
+    target = min(target, max(1, -(-total // SPREAD_BYTES)))
     return df.repartition(target) if estimated < target else df
 
 
