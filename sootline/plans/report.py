@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from ..functions.times import PY_STAMP_FORMAT
 from ..operators.snapshots import greatest_valid_stamp
@@ -84,7 +84,8 @@ def analysis_notebook_report(
     rows = []
     for name, df in sections.items():
         data = f"{out}/{name}"
-        df.write.mode("overwrite").parquet(f"{data}/parquet")
+        seen = Observation(f"report_{name}")
+        df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{data}/parquet")
         written = spark.read.parquet(f"{data}/parquet")
         write_csv_export(written, f"{data}/csv")
         chart_path = None
@@ -92,5 +93,5 @@ def analysis_notebook_report(
             title, mark, encoding = charts[name]
             chart_path = f"{out}/{name}.vl.json"
             _write_text(spark, chart_path, _chart(title, mark, f"{data}/csv", encoding))
-        rows.append((name, written.count(), data, chart_path))
+        rows.append((name, int(seen.get["n"]), data, chart_path))
     return spark.createDataFrame(rows, "section string, n_rows bigint, data_path string, chart_path string")
