@@ -111,3 +111,27 @@ def test_two_decimal_labels(spark):
     got = [tuple(r) for r in df.select(two_decimal_label(F.col("r")), half_even(F.col("r"), 3)).collect()]
     assert [g[0] for g in got] == [f"{v:.2f}" if v is not None else None for v in values]
     assert [g[1] for g in got] == [0.125, 0.135, -0.001, 0.721, None, -0.555]
+
+
+def test_matrix_matches_pandas_pairwise(spark, sf001):
+    import datetime as dt
+
+    import pandas as pd
+
+    from sootline.operators.snapshots import collected_since
+    from sootline.schema import POLLUTANTS
+    from sootline.sources.tables import read_readings
+
+    window = collected_since(read_readings(spark, sf001), dt.timedelta(days=7))
+    values = window.select(*[as_double(src).alias(name) for name, src in POLLUTANTS]).toPandas()
+    expected = values.astype(float).corr(method="pearson")
+    got = {r.pollutant: r for r in correlation_matrix(window).collect()}
+    for a, _ in POLLUTANTS:
+        for b, _ in POLLUTANTS:
+            e = expected.loc[a, b]
+            g = got[a][b]
+            if pd.isna(e):
+                assert g is None
+            else:
+                assert abs(g - e) <= 0.0005 + 1e-9
+            assert got[a][b] == got[b][a]
