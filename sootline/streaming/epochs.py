@@ -3,21 +3,32 @@
 A stateful query in complete mode hands each micro-batch's full result to
 ``foreachBatch``; it is written to ``<root>/epoch=<batch id>``. A replayed batch
 rewrites the same folder, so a restart never doubles anything, and readers take the
-newest version that finished writing.
+newest version that finished writing. A run removes the older versions it wrote itself.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.storage import exists, list_dirs
+from ..sources.storage import delete_tree, exists, list_dirs
 
 
-def epoch_writer(root: str):
-    """A ``foreachBatch`` function writing each batch's complete result as its own version."""
+def epoch_writer(root: str, keep: int = 2):
+    """A ``foreachBatch`` function writing each batch's complete result as its own version.
+
+    Versions written by this writer (in this run) beyond the newest ``keep`` are removed
+    once a newer one is complete; a reader of the previous version is never cut off.
+    Versions from other runs are left alone.
+    """
+    written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root.rstrip('/')}/epoch={batch_id:012d}")
+        path = f"{root.rstrip('/')}/epoch={batch_id:012d}"
+        batch.write.mode("overwrite").parquet(path)
+        if path not in written:
+            written.append(path)
+        while len(written) > keep:
+            delete_tree(batch.sparkSession, written.pop(0))
 
     return write
 

@@ -82,3 +82,14 @@ def test_kept_tables_match_batch_with_late_rows(spark, tmp_path):
     assert same(alerts, bad_air_alerts(everything))
     latest_a = read_latest(spark, out["latest"]).where(F.col("stationName") == "A").first()
     assert latest_a.collected_at == "2026-01-02 10:00:00"
+
+
+def test_kept_table_prunes_its_own_old_versions(spark, tmp_path):
+    incoming = str(tmp_path / "in")
+    for hour in range(4):
+        rows(spark, [{"stationName": "A", "sidoName": "R", "collected_at": f"2026-01-01 0{hour}:00:00", "pm10Value": "1"}]).write.mode("append").parquet(incoming)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    start_region_hourly_means(stream_readings(spark, incoming, max_files_per_trigger=1), out, ck).awaitTermination()
+    versions = sorted(p.name for p in (tmp_path / "out").iterdir() if p.name.startswith("epoch="))
+    assert len(versions) == 2
+    assert read_latest(spark, out).count() == 4
