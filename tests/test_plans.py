@@ -60,3 +60,33 @@ def test_day_partitioned_table_prunes_and_agrees(spark, sf001, tmp_path):
     assert "PartitionFilters: [isnotnull(day" in text and "= 2026-04-27" in text
     window = plan_text(warehouse.region_pm25_24h(by_day))
     assert "PartitionFilters: [isnotnull(day" in window and ">= 2026-04-26" in window
+
+
+def test_results_do_not_depend_on_session_zone_or_ansi(spark, sf001):
+    from sootline.plans import feed, quality
+    from sootline.sources.tables import read_table
+
+    def run():
+        r = read_readings(spark, sf001, spread=False)
+        pages = read_table(spark, sf001, "feed_pages")
+        out = {}
+        for name, df in {
+            "catalog": summaries.snapshot_catalog(r),
+            "gaps": summaries.collection_gaps(r),
+            "lags": quality.measurement_lag_histogram(r),
+            "window": warehouse.region_pm25_24h(r),
+            "polls": feed.feed_page_completeness(pages),
+        }.items():
+            out[name] = sorted((tuple(v.timestamp() if hasattr(v, "timestamp") else v for v in row) for row in df.collect()), key=repr)
+        return out
+
+    before = run()
+    zone, ansi = spark.conf.get("spark.sql.session.timeZone"), spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        after = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+    assert before == after
