@@ -7,7 +7,7 @@ never travels the shuffle more than once per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ..functions.times import lag_minutes
 from ..functions.values import as_double, is_decimal
@@ -85,7 +85,7 @@ def stale_readings(readings: DataFrame, max_lag_hours: int = 2) -> DataFrame:
 def measurement_lag_histogram(readings: DataFrame) -> DataFrame:
     """Rows per whole-hour lag, with their share of checked rows; unchecked rows have a NULL lag.
 
-    The share's total is a window over the histogram itself (one row per lag value).
+    The share's total (all checked rows) is one scalar taken from the histogram itself.
     """
     hist = (
         _checked(readings)
@@ -93,9 +93,10 @@ def measurement_lag_histogram(readings: DataFrame) -> DataFrame:
         .groupBy("lag_hours")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    checked_total = F.sum(F.when(F.col("lag_hours").isNotNull(), F.col("n"))).over(Window.partitionBy())
+    checked_total = hist.where(F.col("lag_hours").isNotNull()).agg(F.sum("n")).first()[0] or 0
     return hist.select(
-        "lag_hours", "n", F.when(F.col("lag_hours").isNotNull(), F.col("n") / checked_total).alias("share")
+        "lag_hours", "n",
+        F.when(F.col("lag_hours").isNotNull(), F.col("n") / F.lit(float(checked_total))).alias("share"),
     )
 
 

@@ -6,6 +6,8 @@ region (one tenth or more of all rows) costs no more than any other group.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, functions as F
 
 from ..functions.times import LOCAL_OFFSET, local_day, measure_time, stamp_instant, stamp_time
@@ -136,8 +138,9 @@ def snapshot_catalog(readings: DataFrame) -> DataFrame:
 def collection_gaps(readings: DataFrame) -> DataFrame:
     """Local hours, from the first to the last poll, with no poll or more than one.
 
-    Polls are counted per hour in one aggregation; the full hour range is generated
-    from the first and last hour (its size grows with the time span, not with rows).
+    Polls are counted per hour in one aggregation; the full hour range is generated by
+    ``range`` from the first and last hour (its size grows with the time span, not with
+    rows) and left-joined to the counts.
     """
     polls = (
         readings.where(stamp_time("collected_at").isNotNull())
@@ -145,11 +148,16 @@ def collection_gaps(readings: DataFrame) -> DataFrame:
         .groupBy("hour")
         .agg(F.countDistinct("collected_at").alias("n_polls"))
     )
-    hour_ts = F.to_timestamp_ntz(F.col("hour"), F.lit("yyyy-MM-dd HH:mm"))
-    span = polls.agg(F.min(hour_ts).alias("lo"), F.max(hour_ts).alias("hi"))
-    hours = span.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("ts")
-    ).select(F.date_format("ts", "yyyy-MM-dd HH:00").alias("hour"))
+    span = polls.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
+    if span is None or span["lo"] is None:
+        return polls.where(F.lit(False)).select("hour", F.col("n_polls").cast("bigint"))
+    lo = dt.datetime.strptime(span["lo"], "%Y-%m-%d %H:%M")
+    n_hours = int((dt.datetime.strptime(span["hi"], "%Y-%m-%d %H:%M") - lo).total_seconds() // 3600) + 1
+    # The hour grid is generated by Spark across tasks, one row per hour of the span.
+    start = F.to_timestamp_ntz(F.lit(span["lo"]), F.lit("yyyy-MM-dd HH:mm"))
+    hours = readings.sparkSession.range(n_hours).select(
+        F.date_format(start + F.make_dt_interval(hours=F.col("id").cast("int")), "yyyy-MM-dd HH:00").alias("hour")
+    )
     return (
         hours.join(polls, "hour", "left")
         .select("hour", F.coalesce("n_polls", F.lit(0)).cast("bigint").alias("n_polls"))
