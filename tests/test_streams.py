@@ -93,3 +93,27 @@ def test_kept_table_prunes_its_own_old_versions(spark, tmp_path):
     versions = sorted(p.name for p in (tmp_path / "out").iterdir() if p.name.startswith("epoch="))
     assert len(versions) == 2
     assert read_latest(spark, out).count() == 4
+
+
+def test_feed_stream_ingests_each_response_once(spark, odd_dir, tmp_path):
+    from sootline.sources.feed import feed_readings, rejected_responses
+    from sootline.sources.tables import read_table
+    from sootline.streaming.feed_stream import read_ingested, start_feed_ingest, stream_feed_pages
+
+    pages = read_table(spark, odd_dir, "feed_pages")
+    incoming = str(tmp_path / "incoming")
+    parts = [pages.where(F.col("request_id") % 3 == k) for k in range(3)]
+    table, quarantine, ck = (str(tmp_path / n) for n in ("table", "quarantine", "ck"))
+
+    def run():
+        start_feed_ingest(spark, stream_feed_pages(spark, incoming), table, quarantine, ck).awaitTermination()
+
+    parts[0].write.mode("append").parquet(incoming)
+    parts[1].write.mode("append").parquet(incoming)
+    run()
+    run()
+    parts[2].write.mode("append").parquet(incoming)
+    run()
+    assert same(read_ingested(spark, table), feed_readings(pages))
+    got_rejects = sorted(r.request_id for r in spark.read.parquet(quarantine).collect())
+    assert got_rejects == sorted(r.request_id for r in rejected_responses(pages).collect())
