@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.times import LOCAL_OFFSET, local_day, measure_time, stamp_instant, stamp_time
 from ..functions.values import GRADES, grade_label, is_grade, numeric_max
@@ -163,3 +163,38 @@ def collection_gaps(readings: DataFrame) -> DataFrame:
         .select("hour", F.coalesce("n_polls", F.lit(0)).cast("bigint").alias("n_polls"))
         .where(F.col("n_polls") != 1)
     )
+
+
+def region_grade_streaks(readings: DataFrame, bad_from: int = 3) -> DataFrame:
+    """Per region, the longest run of consecutive polls whose median index grade is bad or worse.
+
+    A poll's median is over the region's graded rows ('1' to '4') at that stamp; polls
+    without a graded row break no run and are skipped. Runs are found with one window
+    per region over its polls (gaps and islands); the longest run is kept, the earliest
+    on ties. Regions that never had such a poll report a run of 0.
+    """
+    graded = readings.where(F.col("collected_at").isNotNull() & is_grade("khaiGrade"))
+    polls = graded.groupBy(F.col("sidoName").alias("region"), "collected_at").agg(
+        F.median(F.col("khaiGrade").cast("int")).alias("median_grade")
+    )
+    w = Window.partitionBy("region").orderBy("collected_at")
+    bad = F.col("median_grade") >= bad_from
+    marked = polls.select(
+        "region", "collected_at", bad.alias("bad"),
+        (bad & ~F.coalesce(F.lag(bad).over(w), F.lit(False))).cast("int").alias("start"),
+    )
+    runs = marked.select(
+        "*", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("run")
+    )
+    lengths = runs.where("bad").groupBy("region", "run").agg(
+        F.count(F.lit(1)).alias("n_polls"), F.min("collected_at").alias("first_at"), F.max("collected_at").alias("last_at")
+    )
+    pick = Window.partitionBy("region").orderBy(F.col("n_polls").desc(), F.col("first_at").asc())
+    best = lengths.withColumn("rank", F.row_number().over(pick)).where(F.col("rank") == 1)
+    regions = polls.select("region").distinct()
+    return regions.join(best, "region", "left").select(
+        "region",
+        F.coalesce(F.col("n_polls"), F.lit(0)).cast("bigint").alias("longest_run"),
+        "first_at",
+        "last_at",
+    )

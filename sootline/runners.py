@@ -277,3 +277,7 @@ def station_exceedance_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pm25_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correlation.pm25_gap_fill(read_readings(spark, tables_dir))
+
+
+def region_grade_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.region_grade_streaks(read_readings(spark, tables_dir))
