@@ -58,3 +58,34 @@ def feed_page_completeness(pages: DataFrame) -> DataFrame:
         "pages_present", "missing_pages",
         F.coalesce(F.size("missing_pages") == 0, F.lit(False)).alias("complete"),
     )
+
+
+def feed_landing_reconciliation(pages: DataFrame, files: DataFrame) -> DataFrame:
+    """Per collection hour, stations delivered by the feed path, the landing path, or only one.
+
+    The hour is the first 13 characters of the stamp followed by ':00'; a station is a
+    (region, name) pair. Both paths are tagged and combined with a union and two
+    aggregations (no join), so a hot hour or station adds no single-task work.
+    """
+    from ..sources.feed import feed_readings
+    from ..sources.landing import landed_records
+
+    def keyed(df: DataFrame, source: str) -> DataFrame:
+        return df.where(F.col("collected_at").isNotNull()).select(
+            F.concat(F.substring("collected_at", 1, 13), F.lit(":00")).alias("hour"),
+            "sidoName", "stationName",
+            F.lit(source == "feed").alias("in_feed"),
+            F.lit(source == "landing").alias("in_landing"),
+        )
+
+    both = keyed(feed_readings(pages), "feed").unionByName(keyed(landed_records(files), "landing"))
+    stations = both.groupBy("hour", "sidoName", "stationName").agg(
+        F.max("in_feed").alias("in_feed"), F.max("in_landing").alias("in_landing")
+    )
+    return stations.groupBy("hour").agg(
+        F.count(F.when(F.col("in_feed"), F.lit(1))).alias("n_feed"),
+        F.count(F.when(F.col("in_landing"), F.lit(1))).alias("n_landing"),
+        F.count(F.when(F.col("in_feed") & F.col("in_landing"), F.lit(1))).alias("n_both"),
+        F.count(F.when(F.col("in_feed") & ~F.col("in_landing"), F.lit(1))).alias("n_feed_only"),
+        F.count(F.when(~F.col("in_feed") & F.col("in_landing"), F.lit(1))).alias("n_landing_only"),
+    )

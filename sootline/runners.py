@@ -281,3 +281,10 @@ def pm25_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def region_grade_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.region_grade_streaks(read_readings(spark, tables_dir))
+
+
+def feed_landing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_landing_reconciliation(
+        read_table(spark, tables_dir, "feed_pages", spread=True),
+        read_table(spark, tables_dir, "landing_files", spread=True),
+    )

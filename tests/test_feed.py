@@ -4,7 +4,7 @@ import xml.etree.ElementTree as ET
 
 import pytest
 
-from sootline.schema import ITEM_COLUMNS, MANUAL_COLUMNS
+from sootline.schema import ITEM_COLUMNS, MANUAL_COLUMNS, READING_COLUMNS
 from sootline.sources.feed import accepted_items, envelope_status, manual_items, rejected_responses
 from sootline.sources.tables import read_table
 
@@ -100,3 +100,39 @@ def test_page_completeness(spark):
     assert (first.total_count, first.pages_required, first.pages_present, first.missing_pages, first.complete) == (250, 3, [1, 3], [2], False)
     second = got[("2026-01-01 13:00", 1000)]
     assert second.pages_required == 1 and second.complete is True
+
+
+def test_reconciliation_matches_brute_force(spark, odd_dir):
+    import datetime as dt
+
+    from sootline.plans.feed import feed_landing_reconciliation
+
+    from .test_landing import brute_records
+
+    pages = read_table(spark, odd_dir, "feed_pages")
+    files = read_table(spark, odd_dir, "landing_files")
+    feed_keys, land_keys = set(), set()
+    for p in pages.collect():
+        root = parse(p.payload)
+        if p.http_status != 200 or root is None or root.findtext("header/resultCode") != "00":
+            continue
+        local = (p.requested_at.replace(tzinfo=dt.timezone.utc) if p.requested_at.tzinfo is None else p.requested_at)
+        stamp = local.astimezone(dt.timezone(dt.timedelta(hours=9))).strftime("%Y-%m-%d %H:00")
+        for item in root.findall("body/items/item"):
+            feed_keys.add((stamp, item.findtext("sidoName") or None, item.findtext("stationName") or None))
+    cols = ["file_path", "line_no"] + READING_COLUMNS
+    for rec in brute_records([(r.file_path, r.content) for r in files.collect()]):
+        row = dict(zip(cols, rec))
+        if row["collected_at"]:
+            land_keys.add((row["collected_at"][:13] + ":00", row["sidoName"], row["stationName"]))
+    expected = {}
+    for key in feed_keys | land_keys:
+        h = expected.setdefault(key[0], [0, 0, 0, 0, 0])
+        f, l = key in feed_keys, key in land_keys
+        h[0] += f
+        h[1] += l
+        h[2] += f and l
+        h[3] += f and not l
+        h[4] += l and not f
+    got = {r.hour: [r.n_feed, r.n_landing, r.n_both, r.n_feed_only, r.n_landing_only] for r in feed_landing_reconciliation(pages, files).collect()}
+    assert got == expected
