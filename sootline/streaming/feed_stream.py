@@ -26,8 +26,12 @@ FEED_PAGE_SCHEMA = T.StructType([
 ])
 
 
+# Files per micro-batch: a backlog is taken in bounded batches, each parsed and cached once.
+FILES_PER_BATCH = 100
+
+
 def stream_feed_pages(
-    spark: SparkSession, incoming: str, max_files_per_trigger: int | None = None, file_glob: str | None = None
+    spark: SparkSession, incoming: str, max_files_per_trigger: int | None = FILES_PER_BATCH, file_glob: str | None = None
 ) -> DataFrame:
     """Stored responses arriving as Parquet files under ``incoming`` (optionally only ``file_glob``)."""
     reader = spark.readStream.schema(FEED_PAGE_SCHEMA)
