@@ -8,7 +8,9 @@ Spark SQL functions over a DataFrame of (file_path, content); each file is read
 task and no step shuffles.
 
 The same DataFrame shape comes from a table of landed files or from files on storage
-(``read_landing_files``), in batch or as a stream.
+(``read_landing_files``), in batch or as a stream. Folders whose files all carry the
+fixed header can also be read with Spark's CSV reader directly (``read_csv_strict``),
+which fails on any file whose header differs.
 """
 
 from __future__ import annotations
