@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 #: White space beside a space: there the tokenizer may join both, so such texts are encoded whole.
 JOINED_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] | [\s\x0b\x1c-\x1f\x{85}\p{Z}]"
-MAX_WORDS = 1_000_000
+MAX_WORDS = 700_000
 #: Words of letters, with a stop behind, and perhaps a line break and the next line's first word.
 LETTERS = "[a-zA-ZÀ-ÖØ-öø-ɏ]+"
 PLAIN_WORD = re.compile(rf"({LETTERS})([.,]?)(?:(\n)({LETTERS})([.,]?))?").fullmatch

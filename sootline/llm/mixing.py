@@ -8,6 +8,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from .shards import sample_documents
+
 #: Topics are fitted on so many documents at most, those with the smallest hashes.
 FIT_DOCUMENTS, BUCKETS = 4000, 256
 REST = ""
@@ -37,7 +39,8 @@ def fit_topics(docs: DataFrame, lang: Column, n: int) -> tuple[dict[str, np.ndar
     def profile(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: word_profile(t)[0].astype(float).tolist())
 
-    sample = docs.select("doc_id", "text", lang.alias("lang")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS).select("lang", profile("text").alias("p")).collect()
+    sample = sample_documents(docs.select("doc_id", "text", lang.alias("lang")), FIT_DOCUMENTS)
+    sample = sample.select("lang", profile("text").alias("p")).orderBy("lang", "p").limit(FIT_DOCUMENTS).collect()
     x, langs = unit(np.array([r.p for r in sample]).reshape(-1, BUCKETS)), np.array([r.lang for r in sample])
     means = {k: x[langs == k].mean(0) for k in np.unique(langs).tolist()}
     x = x - np.array([means[k] for k in langs.tolist()]).reshape(-1, BUCKETS)

@@ -10,6 +10,15 @@ MAX_SHARDS = 20_000
 KEYS_PER_SHARD = 50
 
 
+def sample_documents(docs: DataFrame, n: int) -> DataFrame:
+    """The rows with the ``n`` ids whose hashes are smallest, at most ``n`` distinct ids.
+
+    Only ids are compared, and only they are broadcast; texts stay where they are.
+    """
+    ids = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+    return docs.join(F.broadcast(ids), "doc_id", "left_semi")
+
+
 def range_shards(df: DataFrame, key: str, size: Column, shard_bytes: int) -> tuple[Column, int]:
     """A shard number that rises with the integer column ``key``, and how many shards there are.
 

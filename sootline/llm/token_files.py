@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .encoder import text_encoder
 from .files import PendingFile, new_folder, open_folder, read_manifest
-from .shards import range_shards
+from .shards import range_shards, sample_documents
 
 MAGIC = b"TOKIDS01"
 HEADER = "<8s32sB"  # magic, SHA-256 of the dictionary, bytes per id
@@ -26,12 +26,12 @@ TRAINING_DOCUMENTS, TRAINING_IDS, DICTIONARY_BYTES = 2000, 2000, 64 * 1024
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str, width: int) -> bytes:
-    """A zstandard dictionary for serialized ids, from the documents whose ids have the smallest hashes.
+    """A zstandard dictionary for serialized ids, from a bounded sample of the documents.
 
     Too little text to train on gives an empty dictionary, with which files still work.
     """
     chars = F.substring("text", 1, 8 * TRAINING_IDS).alias("text")
-    rows = docs.where("text != ''").orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(TRAINING_DOCUMENTS).select(chars).collect()
+    rows = sample_documents(docs, TRAINING_DOCUMENTS).where("text != ''").select(chars).orderBy("text").limit(TRAINING_DOCUMENTS).collect()
     ids, bounds = text_encoder(tokenizer).encode(pa.array([r.text for r in rows], pa.string()))
     samples = [ids[a : min(b, a + TRAINING_IDS)].astype(f"<u{width}").tobytes() for a, b in zip(bounds, bounds[1:])]
     try:
