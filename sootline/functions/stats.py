@@ -17,13 +17,22 @@ def pair_moment_aggs(prefix: str, y: Column, x: Column) -> list[Column]:
         F.regr_sxy(y, x).alias(f"{prefix}__sxy"),
         F.regr_sxx(y, x).alias(f"{prefix}__sxx"),
         F.regr_syy(y, x).alias(f"{prefix}__syy"),
+        # Merged moments of a constant column are rarely exactly zero; its extremes are equal.
+        both_vary(y, x).alias(f"{prefix}__varies"),
     ]
 
 
+def both_vary(y: Column, x: Column) -> Column:
+    """Aggregate: whether x and y each take at least two values over the complete pairs."""
+    both = y.isNotNull() & x.isNotNull()
+    spread = [F.min(F.when(both, c)) < F.max(F.when(both, c)) for c in (x, y)]
+    return F.struct(spread[0].alias("x"), spread[1].alias("y"))
+
+
 def pearson(prefix: str) -> Column:
     """Pearson r from :func:`pair_moment_aggs`; NULL with fewer than two pairs or no variance."""
     n, sxy, sxx, syy = (F.col(f"{prefix}__{k}") for k in ("n", "sxy", "sxx", "syy"))
-    return F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+    return F.when((n >= 2) & F.col(f"{prefix}__varies.x") & F.col(f"{prefix}__varies.y") & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
 
 
 def half_even(c: Column, digits: int) -> Column:

@@ -12,10 +12,12 @@ from pyspark.sql import Column, functions as F
 from pyspark.sql import types as T
 
 # A decimal number: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Exact representation used for sums and means; wide enough that sums never overflow.
 EXACT = T.DecimalType(28, 6)
+# The decimal numbers that it holds without rounding.
+EXACT_PATTERN = r"^[+-]?0*[0-9]{1,22}(\.[0-9]{1,6}0*)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,9 +30,14 @@ def is_decimal(c: Column | str) -> Column:
 
 
 def as_decimal(c: Column | str) -> Column:
-    """The exact value of a decimal-number text, NULL when missing."""
+    """The exact value of a decimal-number text, NULL when missing.
+
+    A number with more than 22 digits before or 6 behind the point is an error: it could
+    only be rounded or dropped, and then the exact means would be wrong without a sign.
+    """
     c = _col(c)
-    return F.when(is_decimal(c), c.try_cast(EXACT))
+    unfit = F.raise_error(F.concat(F.lit("no exact value for the number "), c)).cast(EXACT)
+    return F.when(c.rlike(EXACT_PATTERN), c.try_cast(EXACT)).when(is_decimal(c), unfit)
 
 
 def as_double(c: Column | str) -> Column:
@@ -83,7 +90,7 @@ def ordered_mean(name: str) -> Column:
     Means that are equal compare equal, unlike doubles computed from different sums.
     """
     s, n = F.col(f"{name}__sum"), F.col(f"{name}__n")
-    return F.when(n > 0, s.cast(T.DecimalType(30, 6)) / n.cast(T.DecimalType(10, 0)))
+    return F.when(n > 0, s.cast(T.DecimalType(30, 6)) / n.cast(T.DecimalType(20, 0)))
 
 
 def numeric_max(c: Column | str) -> Column:

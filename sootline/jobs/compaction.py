@@ -20,7 +20,7 @@ def compact_history(spark: SparkSession, readings: DataFrame, out: str, max_reco
     """Write every row to ``out/day=<yyyy-MM-dd>``; returns rows per written partition.
 
     Rewriting replaces only the days present in ``readings`` (dynamic partition
-    overwrite). Fails when the written row count differs from the rows read.
+    overwrite). Fails when the rows in those days differ in number from the rows read.
     """
     seen = Observation("compaction")
     keyed = readings.select(*READING_COLUMNS).withColumn(
@@ -36,7 +36,8 @@ def compact_history(spark: SparkSession, readings: DataFrame, out: str, max_reco
         .parquet(out)
     )
     n_read = int(seen.get["n_rows"])
-    written = spark.read.parquet(out)
+    days = [r[0] for r in keyed.select(DAY).distinct().collect()]
+    written = spark.read.parquet(out).where(F.col(DAY).isin([d for d in days if d]) | (F.col(DAY).isNull() if None in days else F.lit(False)))
     per_day = written.groupBy(F.col(DAY).cast("string").alias(DAY)).agg(F.count(F.lit(1)).alias("n_rows"))
     n_written = per_day.agg(F.sum("n_rows")).first()[0] or 0
     if n_written != n_read:

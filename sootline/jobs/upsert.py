@@ -54,6 +54,19 @@ def landed_with_metadata(files: DataFrame) -> DataFrame:
     return landed_records(files, ["file_path", "modified_at"])
 
 
+def write_merged(table: DataFrame, files: DataFrame, out: str, aside: str, day_column: str = "day") -> DataFrame:
+    """The first load: ``table`` merged with landed ``files``, written by day to ``out`` and read back.
+
+    Rows without a stamp go to ``aside``. Later files reach the written table through
+    :func:`upsert_day_table`, which rewrites only the days that they touch.
+    """
+    landed = landed_with_metadata(files)
+    unstamped(table, landed).write.mode("overwrite").parquet(aside)
+    merged = merge_by_key(table, landed).withColumn(day_column, F.substring("collected_at", 1, 10))
+    merged.repartition(day_column, F.pmod(F.xxhash64(*KEY), F.lit(8))).write.mode("overwrite").partitionBy(day_column).parquet(out)
+    return table.sparkSession.read.parquet(out).select(*READING_COLUMNS)
+
+
 def upsert_day_table(spark: SparkSession, table_root: str, files: DataFrame, staging: str, day_column: str = "day") -> int:
     """Merge landed files into a day-partitioned table, rewriting only the affected days.
 

@@ -42,14 +42,15 @@ def _since_day(readings: DataFrame, bound: str) -> Column:
 def latest_stamp(readings: DataFrame) -> str | None:
     """The greatest non-NULL ``collected_at`` text of the table (one scalar).
 
-    On a day-partitioned table only the latest day's partition is scanned.
+    On a day-partitioned table the latest day's partition is scanned first, and the others
+    only if it holds no stamp, as when ``readings`` is filtered to a region without rows that day.
     """
-    scope = readings
     if _is_day_partitioned(readings):
         day = latest_partition_day(readings)
-        if day is not None:
-            scope = readings.where(F.col(DAY) == F.lit(day))
-    return scope.agg(F.max("collected_at")).first()[0]
+        newest = readings.where(F.col(DAY) == F.lit(day)).agg(F.max("collected_at")).first()[0] if day else None
+        if newest is not None:
+            return newest
+    return readings.agg(F.max("collected_at")).first()[0]
 
 
 def latest_snapshot(readings: DataFrame) -> DataFrame:

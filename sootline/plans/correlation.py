@@ -141,14 +141,14 @@ def pm25_pm10_fit(readings: DataFrame) -> DataFrame:
         F.regr_avgy("y", "x").alias("avg_y"),
     )
     n, sxy, sxx, syy = (F.col(f"fit__{k}") for k in ("n", "sxy", "sxx", "syy"))
-    ok = (n >= 2) & (sxx > 0)
+    ok = (n >= 2) & F.col("fit__varies.x") & (sxx > 0)
     slope = F.when(ok, sxy / sxx)
     return agg.select(
         "region",
         n.alias("n"),
         slope.alias("slope"),
         F.when(ok, F.col("avg_y") - slope * F.col("avg_x")).alias("intercept"),
-        F.when(ok & (syy > 0), (sxy * sxy) / (sxx * syy)).alias("r2"),
+        F.when(ok & F.col("fit__varies.y") & (syy > 0), (sxy * sxy) / (sxx * syy)).alias("r2"),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .plans import approximate, correlation, feed, landing, quality, stations, summaries, warehouse
 from .session import run_dir
-from .sources.tables import read_readings, read_table, table_stats as _table_stats
+from .sources.tables import read_readings, read_table, table_glob, table_stats as _table_stats
 
 
 def latest_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,8 +229,10 @@ def landing_day_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per landed record: file, line, whether it is valid, and why not."""
-    return landing.landing_row_validation(read_table(spark, tables_dir, "landing_files", spread=True))
+    """One row per landed record: file, line, whether it is valid, and why not; unfit records get a table of their own."""
+    files = read_table(spark, tables_dir, "landing_files", spread=True)
+    landing.quarantined_records(files).write.parquet(f"{run_dir(spark, 'landing_row_validation')}/quarantine")
+    return landing.landing_row_validation(files)
 
 
 def xml_envelope_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,8 +246,10 @@ def feed_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Responses that cannot be ingested: http_error, malformed or result_code."""
-    return feed.feed_quarantine(read_table(spark, tables_dir, "feed_pages", spread=True))
+    """Responses that cannot be ingested, written unchanged to a table of their own, with the reason."""
+    quarantine = f"{run_dir(spark, 'feed_quarantine')}/quarantine"
+    feed.rejected_responses(read_table(spark, tables_dir, "feed_pages", spread=True)).write.parquet(quarantine)
+    return spark.read.parquet(quarantine).drop("payload")
 
 
 def feed_page_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,17 +282,18 @@ def history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def readings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The measurement table merged with landed records, one row per station and stamp."""
-    from .jobs.upsert import landed_with_metadata, merge_by_key
-    landed = landed_with_metadata(read_table(spark, tables_dir, "landing_files", spread=True))
-    return merge_by_key(read_readings(spark, tables_dir), landed)
+    """The measurement table merged with landed records, written by day: one row per station and stamp."""
+    from .jobs.upsert import write_merged
+    base = run_dir(spark, "readings_upsert")
+    files = read_table(spark, tables_dir, "landing_files", spread=True)
+    return write_merged(read_readings(spark, tables_dir), files, f"{base}/readings", f"{base}/unstamped")
 
 
 def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored responses taken in as a stream, each once; the measurement rows written."""
     from .streaming.feed_stream import read_ingested, start_feed_ingest, stream_feed_pages
     base = run_dir(spark, "stream_feed_ingest")
-    pages = stream_feed_pages(spark, tables_dir, file_glob="feed_pages.parquet")
+    pages = stream_feed_pages(spark, table_glob(tables_dir, "feed_pages"))
     start_feed_ingest(spark, pages, f"{base}/readings", f"{base}/quarantine", f"{base}/checkpoint").awaitTermination()
     return read_ingested(spark, f"{base}/readings")
 
@@ -298,7 +303,7 @@ def stream_region_hourly_means(spark: SparkSession, tables_dir: str) -> DataFram
     from .streaming.epochs import read_latest
     from .streaming.readings_streams import start_region_hourly_means, stream_readings
     base = run_dir(spark, "stream_region_hourly_means")
-    stream = stream_readings(spark, tables_dir, file_glob="readings.parquet")
+    stream = stream_readings(spark, table_glob(tables_dir, "readings"))
     start_region_hourly_means(stream, f"{base}/out", f"{base}/checkpoint").awaitTermination()
     return read_latest(spark, f"{base}/out")
 
@@ -308,7 +313,7 @@ def stream_station_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     from .streaming.epochs import read_latest
     from .streaming.readings_streams import start_station_latest, stream_readings
     base = run_dir(spark, "stream_station_latest")
-    stream = stream_readings(spark, tables_dir, file_glob="readings.parquet")
+    stream = stream_readings(spark, table_glob(tables_dir, "readings"))
     start_station_latest(stream, f"{base}/out", f"{base}/checkpoint").awaitTermination()
     return read_latest(spark, f"{base}/out")
 
@@ -317,7 +322,7 @@ def stream_bad_air_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts for rows graded bad or very bad, appended by a stream, each distinct row once."""
     from .streaming.readings_streams import read_alerts, start_bad_air_alerts, stream_readings
     base = run_dir(spark, "stream_bad_air_alerts")
-    stream = stream_readings(spark, tables_dir, file_glob="readings.parquet")
+    stream = stream_readings(spark, table_glob(tables_dir, "readings"))
     start_bad_air_alerts(stream, f"{base}/alerts", f"{base}/checkpoint").awaitTermination()
     return read_alerts(spark, f"{base}/alerts")
 

@@ -59,7 +59,8 @@ def with_envelope(pages: DataFrame, item_schema: T.StructType = ITEM_SCHEMA) ->
     # The parse is the output of a one-row generator, so it runs once per response:
     # predicates on its fields cannot be pushed below it and re-evaluate the parse.
     parsed = pages.select("*", F.explode(F.array(parse_payload("payload", item_schema))).alias("doc"))
-    well_formed = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
+    ended = F.col("payload").rlike(r">\s*\z")  # the parser ignores text behind the root element
+    well_formed = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull() & ended
     code = F.when(well_formed, F.col("doc.header.resultCode"))
     reason = (
         F.when(F.col("http_status") != 200, F.lit(HTTP_ERROR))

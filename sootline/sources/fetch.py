@@ -65,6 +65,10 @@ class PagePartition(InputPartition):
         self.first = first
 
 
+# Times that a page is asked for before its last response is taken as it is.
+ATTEMPTS = 4
+
+
 class FeedReader(DataSourceReader):
     def __init__(self, options: dict):
         self.url = options["url"]
@@ -88,10 +92,22 @@ class FeedReader(DataSourceReader):
         request_id = (int(now.timestamp() * 1_000_000) << 8) | (page & 0xFF)
         return (request_id, now, self.region, page, self.rows, int(status), body)
 
+    def _fetch_retrying(self, page: int) -> tuple:
+        """The page's response, asked for again while it holds no count; the last one if none does."""
+        for attempt in range(ATTEMPTS):
+            if attempt:
+                time.sleep(2 ** (attempt - 1) / self.rate)
+            response = self._fetch(page)
+            if response[-2] == 200 and total_count(response[-1]) is not None:
+                break
+        return response
+
     def partitions(self):
-        first = self._fetch(1)
+        first = self._fetch_retrying(1)
         total = total_count(first[-1]) if first[-2] == 200 else None
-        pages = max(1, math.ceil(total / self.rows)) if total else 1
+        if total is None:
+            raise RuntimeError(f"the feed's first page can't be read (HTTP status {first[-2]}), so its pages are unknown")
+        pages = max(1, math.ceil(total / self.rows))
         return [PagePartition(1, first)] + [PagePartition(p) for p in range(2, pages + 1)]
 
     def read(self, partition: PagePartition):
@@ -99,7 +115,7 @@ class FeedReader(DataSourceReader):
             yield partition.first
             return
         time.sleep((partition.page - 1) / self.rate)
-        yield self._fetch(partition.page)
+        yield self._fetch_retrying(partition.page)
 
 
 class FeedSource(DataSource):

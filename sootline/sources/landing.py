@@ -162,6 +162,7 @@ def read_csv_strict(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.schema(READING_SCHEMA)
         .option("header", True)
+        .option("escape", '"')
         .option("enforceSchema", False)
         .option("pathGlobFilter", "*.csv")
         .csv(path)

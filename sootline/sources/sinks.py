@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, functions as F
 from ..schema import READING_COLUMNS
 
 BOM = "﻿"
+# Text comes back as it was: edge spaces stay, and a quote inside a field is doubled.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def with_bom_header(df: DataFrame) -> DataFrame:
@@ -20,7 +22,7 @@ def with_bom_header(df: DataFrame) -> DataFrame:
 
 def write_csv_export(df: DataFrame, path: str) -> None:
     """CSV with a header, no index column and a BOM; an earlier export at ``path`` is replaced."""
-    with_bom_header(df).write.mode("overwrite").option("header", True).csv(path)
+    with_bom_header(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def conform(df: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def land_hourly_csv(rows: DataFrame, landing_root: str) -> None:
         with_bom_header(keyed.repartition("collected_date", "collected_hour"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
+        .options(**CSV_OPTIONS)
         .partitionBy("collected_date", "collected_hour")
         .csv(landing_root)
     )

@@ -25,10 +25,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_files(spark: SparkSession, folder: str) -> list[FileInfo]:
-    """The files directly inside ``folder`` (metadata only; no content is read)."""
+def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> list[FileInfo]:
+    """The files inside ``folder``, and in its sub-folders if asked (metadata only; no content is read)."""
     fs, p = _fs(spark, folder)
-    return [
+    below = [f for d in list_dirs(spark, folder) for f in list_files(spark, d, True)] if recursive else []
+    return below + [
         FileInfo(str(s.getPath().toString()), int(s.getLen()), int(s.getModificationTime()))
         for s in fs.listStatus(p)
         if s.isFile()

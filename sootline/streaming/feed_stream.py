@@ -31,12 +31,10 @@ FILES_PER_BATCH = 100
 
 
 def stream_feed_pages(
-    spark: SparkSession, incoming: str, max_files_per_trigger: int | None = FILES_PER_BATCH, file_glob: str | None = None
+    spark: SparkSession, incoming: str, max_files_per_trigger: int | None = FILES_PER_BATCH
 ) -> DataFrame:
-    """Stored responses arriving as Parquet files under ``incoming`` (optionally only ``file_glob``)."""
+    """Stored responses arriving as Parquet files under ``incoming`` (a path or glob)."""
     reader = spark.readStream.schema(FEED_PAGE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(incoming)

@@ -20,12 +20,10 @@ ALERT_GRADES = ["3", "4"]
 
 
 def stream_readings(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, file_glob: str | None = None
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Measurement rows arriving as Parquet files under ``folder``, oldest file first."""
+    """Measurement rows arriving as Parquet files under ``folder`` (a path or glob), oldest file first."""
     reader = spark.readStream.schema(READING_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
