@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 import zlib
 from collections import Counter
 
@@ -162,7 +163,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], np.ndar
     if not 0 < y.sum() < len(y):
         share = (counts.get(1, 0) + 0.5) / (sum(counts.values()) + 1)
         return {}, np.append(np.zeros(features(Measurer({}).measures([""])).shape[1] - 1), np.log(share / (1 - share)))
-    words = [WORDS(t.lower()) for t in texts]
+    words = [[*map(sys.intern, WORDS(t.lower()))] for t in texts]  # equal words share memory
     first = first_of_copies(words)
     lexicon = build_lexicon(*([w for w, k, label in zip(words, first, y) if k and label == side] for side in (1, 0)))
     measured = Measurer(lexicon).measures(texts)
