@@ -3,7 +3,8 @@
 Sections: mean PM2.5 per region over the trailing 24 hours (bar chart), national hourly
 means over the trailing 7 days (line chart) and the pollutant correlation matrix with
 its labelled cells (heat map). Each section's data is written as Parquet and as a
-spreadsheet-safe CSV; each chart is a Vega-Lite specification that reads that CSV.
+spreadsheet-safe CSV; each chart is a Vega-Lite specification beside a CSV file of its own
+with the few rows that it draws.
 """
 
 from __future__ import annotations
@@ -28,12 +29,14 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     stream.close()
 
 
-def _chart(title: str, mark: str, data: str, encoding: dict) -> str:
+def _chart(title: str, mark: str, data: str, encoding: dict, fold: list[str] | None = None) -> str:
     return json.dumps(
         {
             "$schema": "https://vega.github.io/schema/vega-lite/v5.json",
             "title": title,
             "data": {"url": data, "format": {"type": "csv"}},
+            # One line per folded column; the others are drawn as they are.
+            "transform": [{"fold": fold, "as": ["measure", "value"]}] if fold else [],
             "mark": mark,
             "encoding": encoding,
         },
@@ -72,8 +75,9 @@ def analysis_notebook_report(
         }),
         "hourly_trend_7d": ("Hourly PM10 and PM2.5, last 7 days", "line", {
             "x": {"field": "hour", "type": "temporal"},
-            "y": {"field": "avg_pm25", "type": "quantitative"},
-        }),
+            "y": {"field": "value", "type": "quantitative"},
+            "color": {"field": "measure", "type": "nominal"},
+        }, ["avg_pm10", "avg_pm25"]),
         "corr_cells": ("Pollutant correlation, last 7 days", "rect", {
             "x": {"field": "x", "type": "nominal"},
             "y": {"field": "y", "type": "nominal"},
@@ -90,8 +94,10 @@ def analysis_notebook_report(
         write_csv_export(written, f"{data}/csv")
         chart_path = None
         if name in charts:
-            title, mark, encoding = charts[name]
+            title, mark, encoding, *fold = charts[name]
             chart_path = f"{out}/{name}.vl.json"
-            _write_text(spark, chart_path, _chart(title, mark, f"{data}/csv", encoding))
+            # A row per region, hour of a week or cell: small whatever the table's size.
+            _write_text(spark, f"{out}/{name}.csv", written.toPandas().to_csv(index=False))
+            _write_text(spark, chart_path, _chart(title, mark, f"{name}.csv", encoding, *fold))
         rows.append((name, int(seen.get["n"]), data, chart_path))
     return spark.createDataFrame(rows, "section string, n_rows bigint, data_path string, chart_path string")

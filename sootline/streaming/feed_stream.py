@@ -7,6 +7,8 @@ a failure overwrites its own folders, so each response is ingested exactly once.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -40,10 +42,10 @@ def stream_feed_pages(
     return reader.parquet(incoming)
 
 
-def _ingest_batch(table: str, quarantine: str):
+def _ingest_batch(table: str, quarantine: str, stream: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         parsed = with_envelope(batch).persist()
-        part = f"batch_id={batch_id:012d}"
+        part = f"stream_id={stream}/batch_id={batch_id:012d}"
         conform(feed_readings(parsed)).write.mode("overwrite").parquet(f"{table.rstrip('/')}/{part}")
         rejected_responses(parsed).write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/{part}")
         parsed.unpersist()
@@ -55,7 +57,8 @@ def start_feed_ingest(
     spark: SparkSession, pages: DataFrame, table: str, quarantine: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start ingesting a stream of responses into the measurement table and the quarantine."""
-    writer = pages.writeStream.foreachBatch(_ingest_batch(table, quarantine)).option("checkpointLocation", checkpoint)
+    stream = f"{zlib.crc32(checkpoint.encode()):08x}"  # each checkpoint numbers its batches from 0, so it gets its own folders
+    writer = pages.writeStream.foreachBatch(_ingest_batch(table, quarantine, stream)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

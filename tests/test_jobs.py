@@ -199,6 +199,9 @@ def test_notebook_report_writes_sections(spark, sf001, tmp_path):
     assert set(summary) == {"table_check", "region_pm25_24h", "hourly_trend_7d", "pollutant_correlation_7d", "corr_cells"}
     assert summary["corr_cells"].n_rows == 36 and summary["pollutant_correlation_7d"].n_rows == 6
     spec = json.loads((out / "region_pm25_24h.vl.json").read_text(encoding="utf-8"))
-    assert spec["mark"] == "bar" and spec["data"]["url"].endswith("region_pm25_24h/csv")
+    assert spec["mark"] == "bar" and spec["data"]["url"] == "region_pm25_24h.csv"
+    assert (out / "region_pm25_24h.csv").read_text(encoding="utf-8").startswith("region,")
+    trend = json.loads((out / "hourly_trend_7d.vl.json").read_text(encoding="utf-8"))
+    assert trend["transform"][0]["fold"] == ["avg_pm10", "avg_pm25"]
     check = spark.read.parquet(str(out / "table_check" / "parquet")).first()
     assert check.n_rows == read_readings(spark, sf001).count() and check.n_columns == 29

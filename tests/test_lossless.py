@@ -13,6 +13,7 @@ from sootline.sources.fetch import FeedReader
 from sootline.sources.landing import landed_records, read_csv_strict, read_landing_files
 from sootline.sources.sinks import conform, land_hourly_csv, write_csv_export
 from sootline.sources.tables import table_glob
+from sootline.streaming.feed_stream import read_ingested, start_feed_ingest, stream_feed_pages
 from sootline.streaming.readings_streams import stream_readings
 
 
@@ -94,3 +95,12 @@ def test_a_failed_first_page_is_fetched_again_or_an_error(monkeypatch):
     assert len(FeedReader(options).partitions()) == 3
     with pytest.raises(RuntimeError, match="first page"):
         FeedReader(options).partitions()
+
+
+def test_a_second_feed_stream_keeps_the_first_ones_rows(spark, sf001, tmp_path):
+    counts = []
+    for name in "ab":
+        pages = stream_feed_pages(spark, table_glob(sf001, "feed_pages"))
+        start_feed_ingest(spark, pages, str(tmp_path / "t"), str(tmp_path / "q"), str(tmp_path / name)).awaitTermination()
+        counts.append(read_ingested(spark, str(tmp_path / "t")).count())
+    assert counts[1] == 2 * counts[0] > 0
