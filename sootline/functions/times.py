@@ -71,6 +71,21 @@ def measure_seconds(c: Column | str = "dataTime") -> Column:
     )
 
 
+def measured_seconds(c: Column | str = "dataTime", offset: str = "+00:00") -> Column:
+    """Like :func:`measure_seconds`, with '24:00' read as the midnight that ends its day."""
+    c = _col(c)
+    midnight = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} 24:00\z")
+    text = F.when(midnight, F.concat(F.substring(c, 1, 11), F.lit("00:00"))).when(c.rlike(MEASURE_PATTERN), c)
+    start = F.unix_seconds(F.try_to_timestamp(F.concat(text, F.lit(offset)), F.lit(MEASURE_FORMAT + "XXX")))
+    return start + F.when(midnight, 24 * 3600).otherwise(0)
+
+
+def hour_text(hours: Column | str) -> Column:
+    """Whole hours since the epoch as 'yyyy-MM-dd HH:00', whatever the session time zone."""
+    wall = F.timestamp_add("HOUR", _col(hours).cast("int"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.concat(F.substring(wall.cast("string"), 1, 13), F.lit(":00"))
+
+
 def lag_minutes(stamp: Column | str = "collected_at", measured: Column | str = "dataTime") -> Column:
     """Whole minutes by which the measurement time lags the collection time (same clock)."""
     return F.floor((stamp_seconds(stamp) - measure_seconds(measured)) / F.lit(60)).cast("bigint")

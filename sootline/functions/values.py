@@ -84,6 +84,16 @@ def exact_mean(name: str) -> Column:
     return F.when(n > 0, s.cast(T.DoubleType()) / n).alias(name)
 
 
+def micro_units(total: Column) -> Column:
+    """An exact sum in millionths, as a double that holds a whole number."""
+    return (total * 1_000_000).cast(T.DoubleType())
+
+
+def comparable_mean(total: Column, n: Column) -> Column:
+    """The mean as a double; equal means give the same double, whatever sums they come from."""
+    return F.when(n > 0, micro_units(total) / n / 1_000_000)
+
+
 def ordered_mean(name: str) -> Column:
     """The mean from :func:`rounded_mean_aggs` as a decimal with 14 fraction digits, for ordering.
 

@@ -11,12 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.times import stamp_seconds
-from ..functions.values import as_decimal, exact_mean, is_decimal, is_grade, ordered_mean, rounded_mean_aggs
+from ..functions.values import as_decimal, comparable_mean, exact_mean, is_decimal, is_grade, ordered_mean, rounded_mean_aggs
 from ..schema import READING_COLUMNS
 
 
-
-
 def _station():
     return [F.col("sidoName").alias("region"), F.col("stationName").alias("station")]
 
@@ -42,31 +40,35 @@ def station_rank_in_region(readings: DataFrame) -> DataFrame:
 
 def station_coverage(readings: DataFrame) -> DataFrame:
     """Per station: first and last stamp, rows, polls, numeric PM counts and offline rows."""
-    return readings.where(F.col("collected_at").isNotNull()).groupBy(*_station()).agg(
+    # Counts per poll are hash aggregates; only their result is sorted for the extremes of the stamp text.
+    counts = {
+        "n_rows": F.lit(True), "n_pm10": is_decimal("pm10Value"), "n_pm25": is_decimal("pm25Value"), "n_offline": F.col("dataTime").isNull(),
+    }
+    polls = _polls(readings, *[F.count_if(condition).alias(name) for name, condition in counts.items()])
+    return polls.groupBy("region", "station").agg(
         F.min("collected_at").alias("first_seen"),
         F.max("collected_at").alias("last_seen"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct("collected_at").alias("n_polls"),
-        F.count(F.when(is_decimal("pm10Value"), F.lit(1))).alias("n_pm10"),
-        F.count(F.when(is_decimal("pm25Value"), F.lit(1))).alias("n_pm25"),
-        F.count(F.when(F.col("dataTime").isNull(), F.lit(1))).alias("n_offline"),
+        F.sum("n_rows").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_polls"),
+        *[F.sum(name).alias(name) for name in ("n_pm10", "n_pm25", "n_offline")],
     )
 
 
 def latest_per_station(readings: DataFrame) -> DataFrame:
     """Each station's own most recent row: greatest stamp, then greatest remaining columns.
 
-    Computed as ``max`` of a struct (stamp first, then the other columns in table order;
-    NULL compares lowest), a plain hash aggregate that combines map-side.
+    The latest stamps come from the three key columns alone. Whole rows are compared only at
+    those stamps, as structs of the other columns in table order; NULL compares lowest.
     """
     keys = ["sidoName", "stationName"]
     rest = [c for c in READING_COLUMNS if c not in keys and c != "collected_at"]
-    best = (
-        readings.where(F.col("collected_at").isNotNull())
-        .groupBy(*keys)
-        .agg(F.max(F.struct("collected_at", *rest)).alias("best"))
-    )
-    return best.select(*[F.col(c) if c in keys else F.col(f"best.{c}").alias(c) for c in READING_COLUMNS])
+    stamped = readings.where(F.col("collected_at").isNotNull())
+    latest = stamped.select(*keys, "collected_at").distinct().groupBy(*[F.col(c).alias(f"latest_{c}") for c in keys]).agg(F.max("collected_at").alias("latest_at"))
+    same = F.col("collected_at") == F.col("latest_at")
+    for c in keys:
+        same &= F.col(c).eqNullSafe(F.col(f"latest_{c}"))
+    best = stamped.join(latest, same, "left_semi").groupBy(*keys, "collected_at").agg(F.max(F.struct(*rest)).alias("best"))
+    return best.select(*[F.col(f"best.{c}").alias(c) if c in rest else F.col(c) for c in READING_COLUMNS])
 
 
 def station_latest_reading(readings: DataFrame) -> DataFrame:
@@ -80,8 +82,9 @@ def _polls(readings: DataFrame, *aggs) -> DataFrame:
 
 def grade_transitions(readings: DataFrame) -> DataFrame:
     """Each change of a station's index grade between its consecutive polls (NULL is a value)."""
-    polls = _polls(readings, F.max("khaiGrade").alias("grade"))
-    w = Window.partitionBy("region", "station").orderBy("collected_at")
+    grades = readings.select("sidoName", "stationName", "collected_at", "khaiGrade").distinct()
+    polls = _polls(grades, F.max("khaiGrade").alias("grade"))
+    w =Window.partitionBy("region", "station").orderBy("collected_at")
     seq = polls.select(
         "region", "station",
         F.lag("collected_at").over(w).alias("from_at"),
@@ -162,6 +165,25 @@ def station_rolling_24h(readings: DataFrame) -> DataFrame:
     )
 
 
+def station_region_bias(readings: DataFrame) -> DataFrame:
+    """How far each station's PM2.5 lies from its region's median, poll by poll.
+
+    A station that is nearly always above or below may have a badly calibrated sensor.
+    Polls at which no other station of the region has a value are left out.
+    """
+    value = as_decimal("pm25Value")
+    polls = _polls(readings.where(is_decimal("pm25Value")), F.sum(value).alias("total"), F.count(value).alias("n"))
+    values = polls.select("region", "station", "collected_at", comparable_mean(F.col("total"), F.col("n")).alias("value"))
+    together = Window.partitionBy("region", "collected_at")
+    compared = values.select(
+        "region", "station", (F.col("value") - F.median("value").over(together)).alias("diff"), F.count("*").over(together).alias("n_stations")
+    )
+    return compared.where("n_stations > 1").groupBy("region", "station").agg(
+        F.count("*").alias("n_polls"), F.median("diff").alias("median_diff"),
+        F.avg((F.col("diff") > 0).cast("int")).alias("share_above"), F.avg((F.col("diff") < 0).cast("int")).alias("share_below"),
+    )
+
+
 # Limits for a daily exceedance report, in µg/m³.
 PM25_LIMIT = 35
 PM10_LIMIT = 80

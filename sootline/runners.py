@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import approximate, correlation, feed, landing, quality, stations, summaries, warehouse
+from .plans import approximate, correlation, feed, landing, quality, regional_patterns, stations, summaries, warehouse
 from .session import run_dir
 from .sources.tables import read_readings, read_table, table_glob, table_stats as _table_stats
 
@@ -348,6 +348,47 @@ def region_grade_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.region_grade_streaks(read_readings(spark, tables_dir))
 
 
+def feed_day_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored responses landed as hourly CSV, archived by day and loaded into a named table, read back by name."""
+    from .jobs.feed_archive import feed_day_archive as run
+    base = run_dir(spark, "feed_day_archive")
+    return run(spark, read_table(spark, tables_dir, "feed_pages", spread=True), base, f"readings_{base[-32:]}")
+
+
+def station_hourly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed measurement per station and time from loaded, landed and feed data, the latest version winning."""
+    from .jobs.history import pooled_readings, write_history
+    files, pages = (read_table(spark, tables_dir, name, spread=True) for name in ("landing_files", "feed_pages"))
+    return write_history(pooled_readings(read_readings(spark, tables_dir), files, pages), f"{run_dir(spark, 'station_hourly_history')}/history")
+
+
+def landing_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed records loaded with detected types; per column its type and where files disagree."""
+    from .jobs.typed_load import landing_typed_load as run
+    return run(read_table(spark, tables_dir, "landing_files", spread=True), f"{run_dir(spark, 'landing_typed_load')}/records")
+
+
+def pm25_next_poll_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's PM2.5 forecast for the polls of the last day, next to the actual and the last value."""
+    from .plans.forecast import pm25_next_poll_forecast as run
+    return run(read_readings(spark, tables_dir))
+
+
+def dust_surge_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region, runs of hours with PM10 far above the day before, and whether PM2.5 followed."""
+    return regional_patterns.dust_surge_episodes(read_readings(spark, tables_dir))
+
+
+def region_lead_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every pair of regions and each lag in hours, how well their PM10 levels match."""
+    return regional_patterns.region_lead_lag(read_readings(spark, tables_dir))
+
+
+def station_region_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each station's PM2.5 lies from its region's median, over all polls."""
+    return stations.station_region_bias(read_readings(spark, tables_dir))
+
+
 def feed_landing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per collection hour, stations delivered by the feed path, the landing path, or only one."""
     return feed.feed_landing_reconciliation(
