@@ -54,26 +54,31 @@ def station_coverage(readings: DataFrame) -> DataFrame:
     )
 
 
+STATION_KEY = ["sidoName", "stationName"]
+
+
 def latest_per_station(readings: DataFrame) -> DataFrame:
     """Each station's own most recent row: greatest stamp, then greatest remaining columns.
 
-    The latest stamps come from the three key columns alone. Whole rows are compared only at
-    those stamps, as structs of the other columns in table order; NULL compares lowest.
+    Takes one pass, so it works on a stream too. Rows are compared as structs, stamp first,
+    then the other columns in table order; NULL compares lowest.
     """
-    keys = ["sidoName", "stationName"]
-    rest = [c for c in READING_COLUMNS if c not in keys and c != "collected_at"]
-    stamped = readings.where(F.col("collected_at").isNotNull())
-    latest = stamped.select(*keys, "collected_at").distinct().groupBy(*[F.col(c).alias(f"latest_{c}") for c in keys]).agg(F.max("collected_at").alias("latest_at"))
-    same = F.col("collected_at") == F.col("latest_at")
-    for c in keys:
-        same &= F.col(c).eqNullSafe(F.col(f"latest_{c}"))
-    best = stamped.join(latest, same, "left_semi").groupBy(*keys, "collected_at").agg(F.max(F.struct(*rest)).alias("best"))
-    return best.select(*[F.col(f"best.{c}").alias(c) if c in rest else F.col(c) for c in READING_COLUMNS])
+    rest = [c for c in READING_COLUMNS if c not in STATION_KEY and c != "collected_at"]
+    best = readings.where(F.col("collected_at").isNotNull()).groupBy(*STATION_KEY).agg(F.max(F.struct("collected_at", *rest)).alias("best"))
+    return best.select(*[F.col(c) if c in STATION_KEY else F.col(f"best.{c}").alias(c) for c in READING_COLUMNS])
 
 
 def station_latest_reading(readings: DataFrame) -> DataFrame:
-    """Each station's own latest reading, all 29 columns unchanged."""
-    return latest_per_station(readings)
+    """Each station's own latest reading, all 29 columns unchanged.
+
+    The latest stamps come from three columns alone; whole rows are compared only at those stamps.
+    """
+    stamps = readings.where(F.col("collected_at").isNotNull()).select(*STATION_KEY, "collected_at").distinct()
+    latest = stamps.groupBy(*[F.col(c).alias(f"latest_{c}") for c in STATION_KEY]).agg(F.max("collected_at").alias("latest_at"))
+    same = F.col("collected_at") == F.col("latest_at")
+    for c in STATION_KEY:
+        same &= F.col(c).eqNullSafe(F.col(f"latest_{c}"))
+    return latest_per_station(readings.join(latest, same, "left_semi"))
 
 
 def _polls(readings: DataFrame, *aggs) -> DataFrame:
