@@ -26,18 +26,31 @@ def latest_preview(readings: DataFrame, n: int = 20) -> DataFrame:
 
     Order: ``collected_at`` descending (NULL last), then region, station and every
     other column ascending (NULL first), so ties never make the result depend on
-    partitioning. Spark runs this as a distributed top-k (each task keeps ``n`` rows).
+    partitioning. The stamps alone give the oldest one needed; whole rows are then read
+    from that stamp on only.
     """
     lead = ["collected_at", "sidoName", "stationName"]
     rest = [c for c in READING_COLUMNS if c not in lead]
     order = [F.col("collected_at").desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in lead[1:] + rest]
-    return readings.orderBy(*order).limit(n)
+    newest = readings.select("collected_at").orderBy(order[0]).limit(n)
+    stamped, oldest = newest.agg(F.count("collected_at"), F.min("collected_at")).first()
+    needed = readings.where(F.col("collected_at") >= oldest) if stamped == n and n else readings
+    return needed.orderBy(*order).limit(n)
 
 
 def head_rows(readings: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` rows by region, station, stamp and then every other column, NULL first."""
+    """The first ``n`` rows by region, station, stamp and then every other column, NULL first.
+
+    Regions and stations alone give the last pair needed; whole rows are then read up to it only.
+    """
     lead = ["sidoName", "stationName", "collected_at"]
     rest = [c for c in READING_COLUMNS if c not in lead]
+    region, station = (F.col(c) for c in lead[:2])
+    first = readings.select(region, station).orderBy(region.asc_nulls_first(), station.asc_nulls_first()).limit(n)
+    last = first.agg(F.max(F.struct(region, station)).alias("pair")).first().pair
+    if last and None not in last:
+        before = region.isNull() | (region < last.sidoName)
+        readings = readings.where(before | ((region == last.sidoName) & (station.isNull() | (station <= last.stationName))))
     return readings.orderBy(*[F.col(c).asc_nulls_first() for c in lead + rest]).limit(n)
 
 

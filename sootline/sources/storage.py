@@ -42,11 +42,6 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    fs, p = _fs(spark, path)
-    return int(fs.getFileStatus(p).getLen())
-
-
 def delete_tree(spark: SparkSession, path: str) -> None:
     """Remove a folder this process wrote itself (callers pass only their own outputs)."""
     fs, p = _fs(spark, path)

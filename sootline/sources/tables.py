@@ -24,58 +24,36 @@ def table_glob(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Open one table stored as Parquet under ``tables_dir``; fails when it is absent.
 
-    ``spread`` spreads a narrow scan over all cores, for tables whose rows are heavy to
-    parse (whole files, whole responses).
+    ``spread`` lets the session spread the scan (see :func:`spread_scan`), for tables whose
+    rows are heavy to parse (whole files, whole responses).
     """
     df = spark.read.parquet(table_path(tables_dir, name))
-    return spread_narrow_scan(spark, df) if spread else df
+    return spread_scan(spark, df) if spread else df
 
 
-# Parquet bytes per task when a narrow scan is spread (compressed text columns: ~40k rows).
-SPREAD_BYTES = 512 * 1024
+#: Session setting: into how many tasks to spread the tables whose rows are heavy to parse.
+SPREAD_KEY = "sootline.spread.tasks"
 
 
-def _bytes(text: str) -> int:
-    """A Spark size setting ('134217728b', '128m', '1g') in bytes."""
-    t = str(text).strip().lower().rstrip("b")
-    scale = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}.get(t[-1:], 1)
-    return int(float(t.rstrip("kmgt")) * scale)
+def spread_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` dealt over as many tasks as the session asks for; unchanged unless it does.
 
-
-def spread_narrow_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan that would run in fewer tasks than the cluster has cores.
-
-    A table stored as one unsplittable Parquet file (a single row group) is read by a
-    single task, so all the text parsing that follows would run on one core. Such a scan
-    is repartitioned over up to the default parallelism, one task per ``SPREAD_BYTES`` of
-    input; a scan of many files or large files already has enough tasks and is left
-    untouched (no extra shuffle at scale), and a tiny table is not worth a shuffle.
+    A small table kept as one Parquet file with a single row group is read by one task, and
+    so is all parsing after it. Setting ``sootline.spread.tasks`` to the number of cores adds
+    a shuffle that puts them all to work. Tables of many files need no such setting.
     """
-    from .storage import file_size
-
-    try:
-        target = spark.sparkContext.defaultParallelism
-    except Exception:  # sessions without a local SparkContext handle (Spark Connect)
-        return df
-    files = df.inputFiles()
-    if len(files) >= target:
-        return df
-    max_bytes = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728b"))
-    total = sum(file_size(spark, f) for f in files)
-    estimated = max(len(files), -(-total // max_bytes))
-    # No more tasks than the input can keep busy: about one per SPREAD_BYTES of Parquet.
-    target = min(target, max(1, -(-total // SPREAD_BYTES)))
-    return df.repartition(target) if estimated < target else df
+    tasks = int(spark.conf.get(SPREAD_KEY, "0"))
+    return df.repartition(tasks) if tasks else df
 
 
 def read_readings(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
     """The measurement table with its 29 text columns, in table order.
 
-    ``spread`` spreads a narrow scan over all cores (see :func:`spread_narrow_scan`); jobs
-    that only move whole rows (top-k, dedup) skip it, since the shuffle would cost more.
+    ``spread`` lets the session spread the scan (see :func:`spread_scan`); jobs that only
+    move whole rows (top-k, dedup) skip it, since the shuffle would cost more.
     """
     df = spark.read.schema(READING_SCHEMA).parquet(table_path(tables_dir, "readings")).select(*READING_COLUMNS)
-    return spread_narrow_scan(spark, df) if spread else df
+    return spread_scan(spark, df) if spread else df
 
 
 def read_readings_by_day(spark: SparkSession, table_root: str) -> DataFrame:

@@ -30,6 +30,37 @@ def test_latest_snapshot_and_window_reach_the_scan(spark, sf001):
     assert "GreaterThanOrEqual(collected_at," in window
 
 
+@pytest.mark.parametrize("n", [0, 1, 4, 7, 8, 20])
+def test_previews_equal_a_full_sort_with_nulls_and_ties(spark, n):
+    from sootline.schema import READING_COLUMNS, READING_SCHEMA
+
+    keys = [("2026-01-02", "B", "x"), ("2026-01-02", "A", "y"), ("2026-01-01", "A", "y"), ("2026-01-01", "A", "y"),
+            (None, "A", None), (None, None, "z"), ("2026-01-03", None, None), ("2026-01-02", "C", "x")]
+    rows = [{"collected_at": c, "sidoName": r, "stationName": s, "khaiValue": str(i)} for i, (c, r, s) in enumerate(keys)]
+    readings = spark.createDataFrame([tuple(r.get(c) for c in READING_COLUMNS) for r in rows], READING_SCHEMA)
+    low = lambda v: (v is not None, v or "")
+    head = sorted(rows, key=lambda r: [low(r[c]) for c in ("sidoName", "stationName", "collected_at", "khaiValue")])
+    newest = sorted(rows, key=lambda r: [low(r[c]) for c in ("sidoName", "stationName", "khaiValue")])
+    newest = sorted(newest, key=lambda r: low(r["collected_at"]), reverse=True)
+    assert [r.khaiValue for r in warehouse.head_rows(readings, n).collect()] == [r["khaiValue"] for r in head[:n]]
+    assert [r.khaiValue for r in warehouse.latest_preview(readings, n).collect()] == [r["khaiValue"] for r in newest[:n]]
+
+
+def test_previews_filter_at_the_scan(spark, sf001):
+    readings = read_readings(spark, sf001)
+    assert "GreaterThanOrEqual(collected_at," in plan_text(warehouse.latest_preview(readings))
+    assert "LessThan(sidoName," in plan_text(warehouse.head_rows(readings))
+
+
+def test_scans_are_spread_only_on_request(spark, sf001):
+    assert "Exchange" not in plan_text(read_readings(spark, sf001))
+    spark.conf.set("sootline.spread.tasks", "5")
+    try:
+        assert read_readings(spark, sf001).rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.unset("sootline.spread.tasks")
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     base = read_readings(spark, sf001, spread=False)
     one = summaries.region_snapshot_averages(base.repartition(1)).collect()
