@@ -215,6 +215,23 @@ def test_secrets_are_found_and_masked(docs, empty):
     assert secret_scan.scan_secrets(empty).count() == 0
 
 
+def test_assigned_secrets_are_masked_whole(docs):
+    """The keys and passwords here are made up."""
+    key = hashlib.sha1(b"also made up").hexdigest()
+    lines = {
+        f"API_KEY={key}": "API_KEY=[SECRET]",
+        f"AWS_SECRET_ACCESS_KEY={key}": "AWS_SECRET_ACCESS_KEY=[SECRET]",
+        f"see https://example.org/a?token={key}&page=2": "see https://example.org/a?token=[SECRET]&page=2",
+        'password = "x7Kq&9vTz!"': 'password = "[SECRET]"',
+        "log in with pwd=Zk48qPw1, then go": "log in with pwd=[SECRET], then go",
+        "author: Kowalczyk": "author: Kowalczyk",
+        f"?commit={key[::-1]}": f"?commit={key[::-1]}",
+    }
+    rows = [(600 + i, t, "en", "s", None) for i, t in enumerate(lines)]
+    masked = secret_scan.redact(docs.union(docs.sparkSession.createDataFrame(rows, DOCS))).where("doc_id >= 600")
+    assert {r.doc_id: r.text for r in masked.collect()} == {600 + i: t for i, t in enumerate(lines.values())}
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     """Insults are stood in for by made-up words; one label in thirty is wrong."""
     rows = [(i, t + (" vorkil grumpfen" if i % 6 == 0 else "") + " " + t[:20], None, None, None) for i, t in enumerate(texts(600, 9))]
