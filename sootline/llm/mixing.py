@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from .files import settled
 from .shards import sample_documents
 
-#: Topics are fitted on so many documents at most, those with the smallest hashes.
-FIT_DOCUMENTS, BUCKETS = 4000, 256
+#: The search for topics starts from so many documents at most, those with the smallest hashes, and goes on over all.
+START_DOCUMENTS, BUCKETS = 4000, 256
+#: Passes over all documents end when no centre moves further than this, or after so many.
+SETTLED, PASSES = 0.01, 10
+#: Profiles are kept as whole numbers up to this, so that their sums don't depend on the order of rows.
+SCALE = 65535
 REST = ""
 
 
@@ -23,32 +30,67 @@ def word_profile(text: str | None) -> tuple[np.ndarray, int]:
 
 
 def unit(profiles: np.ndarray) -> np.ndarray:
-    """Profiles on a root scale, so that frequent words don't decide alone, with length one."""
+    """Profiles on a root scale, so that frequent words don't decide alone, with length ``SCALE``."""
     roots = np.sqrt(profiles)
-    return roots / np.maximum(np.linalg.norm(roots, axis=-1, keepdims=True), 1e-9)
+    return np.rint(SCALE * roots / np.maximum(np.linalg.norm(roots, axis=-1, keepdims=True), 1e-9)).astype("uint16")
 
 
-def fit_topics(docs: DataFrame, lang: Column, n: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
+def nearest_topics(units: np.ndarray, langs: np.ndarray, means: dict[str, np.ndarray], centres: np.ndarray) -> np.ndarray:
+    """The centre that is most like each profile's difference from its language's mean."""
+    usual = np.array([means[k] @ centres.T for k in langs]).reshape(-1, len(centres))
+    return (units / SCALE @ centres.T - usual).argmax(1)
+
+
+def topic_sums(profiles: DataFrame, means: dict[str, np.ndarray], centres: np.ndarray) -> dict[tuple[str, int], np.ndarray]:
+    """For each language and topic, the number of documents and the sum of their profiles, over all ``profiles``."""
+    names = ["documents", *(f"b{k}" for k in range(BUCKETS))]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple[str, int], np.ndarray] = {}
+        for batch in batches:
+            units = np.frombuffer(b"".join(batch["profile"].to_pylist()), "uint16").reshape(-1, BUCKETS)
+            langs = np.array(batch["lang"].to_pylist(), object)
+            topics = nearest_topics(units, langs, means, centres) if means else np.zeros(len(langs), int)
+            for key in set(zip(langs.tolist(), topics.tolist())):
+                own = units[(langs == key[0]) & (topics == key[1])]
+                sums[key] = sums.get(key, 0) + np.append(len(own), own.sum(0, dtype="int64"))
+        if sums:
+            keys = [pa.array([k for k, _ in sums]), pa.array([t for _, t in sums], pa.int32())]
+            yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, np.array([*sums.values()], "int64").T.copy())], ["lang", "topic", *names])
+
+    found = profiles.select("lang", "profile").mapInArrow(run, "lang string, topic int, " + ", ".join(f"{c} long" for c in names))
+    rows = found.groupBy("lang", "topic").agg(*[F.sum(c).alias(c) for c in names]).collect()
+    return {(r.lang, r.topic): np.array(r[2:], float) for r in rows}
+
+
+def fit_topics(profiles: DataFrame, n: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """Each language's mean profile, and centres of ``n`` groups of documents by how they differ from it.
 
-    Without the language's own words in them, topics cut across languages (k-means on a
-    bounded sample).
+    Without the language's own words in them, topics cut across languages. Means and centres
+    come from all rows of ``profiles`` (doc_id, lang, profile): k-means finds its first centres
+    on a bounded sample, then moves them by the sums over all documents.
     """
-
-    @F.pandas_udf("array<double>")
-    def profile(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: word_profile(t)[0].astype(float).tolist())
-
-    sample = sample_documents(docs.select("doc_id", "text", lang.alias("lang")), FIT_DOCUMENTS)
-    sample = sample.select("lang", profile("text").alias("p")).orderBy("lang", "p").limit(FIT_DOCUMENTS).collect()
-    x, langs = unit(np.array([r.p for r in sample]).reshape(-1, BUCKETS)), np.array([r.lang for r in sample])
-    means = {k: x[langs == k].mean(0) for k in np.unique(langs).tolist()}
-    x = x - np.array([means[k] for k in langs.tolist()]).reshape(-1, BUCKETS)
-    centres = x[:: max(1, len(x) // n)][:n] if len(x) else np.zeros((1, BUCKETS))
-    for _ in range(20 if len(x) else 0):
+    means = {k: s[1:] / SCALE / s[0] for (k, _), s in topic_sums(profiles, {}, np.zeros((1, BUCKETS))).items()}
+    sample = sample_documents(profiles, START_DOCUMENTS).select("lang", "profile").orderBy("lang", "profile").limit(START_DOCUMENTS).collect()
+    if not sample:
+        return means, np.zeros((1, BUCKETS))
+    x = np.array([np.frombuffer(r.profile, "uint16") / SCALE - means[r.lang] for r in sample])
+
+    def moved(centres: np.ndarray, sums: dict[int, np.ndarray]) -> np.ndarray:
+        new = np.array([sums.get(k, c) for k, c in enumerate(centres)])
+        return new / np.maximum(np.linalg.norm(new, axis=1, keepdims=True), 1e-9)
+
+    centres = moved(x[:: max(1, len(x) // n)][:n], {})
+    for _ in range(20):
         nearest = (x @ centres.T).argmax(1)
-        centres = np.array([x[nearest == k].sum(0) if (nearest == k).any() else c for k, c in enumerate(centres)])
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
+        centres = moved(centres, {k: x[nearest == k].sum(0) for k in np.unique(nearest).tolist()})
+    for _ in range(PASSES):
+        sums: dict[int, np.ndarray] = {}
+        for (lang, topic), s in sorted(topic_sums(profiles, means, centres).items()):
+            sums[topic] = sums.get(topic, 0) + s[1:] / SCALE - s[0] * means[lang]
+        before, centres = centres, moved(centres, sums)
+        if np.linalg.norm(centres - before, axis=1).max() <= SETTLED:
+            break
     return means, centres
 
 
@@ -79,20 +121,26 @@ def mixture(docs: DataFrame, targets: dict[str, dict[str, float]], topics: int =
     """
     values = {axis: [*shares, REST] for axis, shares in targets.items()}
     named = lambda axis: F.when(F.col(axis).isin(values[axis][:-1]), F.col(axis)).otherwise(REST)
-    means, centres = fit_topics(docs, named("lang"), topics)
 
-    def measured(texts: pd.Series, lang: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    def profiled(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         found = [word_profile(t) for t in texts]
-        usual = np.array([means.get(k, np.zeros(BUCKETS)) for k in lang]).reshape(-1, BUCKETS)
-        profiles = unit(np.array([p for p, _ in found]).reshape(-1, BUCKETS)) - usual
-        return (profiles @ centres.T).argmax(1), np.array([n for _, n in found], "int64")
+        return unit(np.array([p for p, _ in found]).reshape(-1, BUCKETS)), np.array([n for _, n in found], "int64")
+
+    @F.pandas_udf("profile binary, words long")
+    def profile(texts: pd.Series) -> pd.DataFrame:
+        units, words = profiled(texts)
+        return pd.DataFrame({"profile": [u.tobytes() for u in units], "words": words})
+
+    rows = docs.select("doc_id", named("source").alias("source"), named("lang").alias("lang"), profile(F.col("text").cast("string")).alias("p"))
+    profiles = settled(rows.select("doc_id", "source", "lang", "p.profile", "p.words"), "word_profiles")
+    means, centres = fit_topics(profiles, topics)
 
-    @F.pandas_udf("topic int, words long")
-    def topic(texts: pd.Series, lang: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(dict(zip(("topic", "words"), measured(texts, lang))))
+    @F.pandas_udf("int")
+    def topic(kept: pd.Series, lang: pd.Series) -> pd.Series:
+        return pd.Series(nearest_topics(np.frombuffer(b"".join(kept), "uint16").reshape(-1, BUCKETS), lang, means, centres))
 
-    cells = docs.select(named("source").alias("source"), named("lang").alias("lang"), topic(F.col("text").cast("string"), named("lang")).alias("t"))
-    counted = cells.groupBy("source", "lang", "t.topic").agg(F.sum("t.words").alias("words")).collect()
+    cells = profiles.select("source", "lang", "words", topic("profile", "lang").alias("topic"))
+    counted = cells.groupBy("source", "lang", "topic").agg(F.sum("words").alias("words")).collect()
     available = np.zeros((len(values["source"]), len(values["lang"]), len(centres)))
     for r in counted:
         available[values["source"].index(r.source), values["lang"].index(r.lang), r.topic] = r.words
@@ -102,7 +150,8 @@ def mixture(docs: DataFrame, targets: dict[str, dict[str, float]], topics: int =
 
     @F.pandas_udf("topic int, words long, probability double")
     def decide(texts: pd.Series, source: pd.Series, lang: pd.Series) -> pd.DataFrame:
-        topics, words = measured(texts, lang)
+        units, words = profiled(texts)
+        topics = nearest_topics(units, lang, means, centres)
         at = (source.map(values["source"].index).to_numpy("int64"), lang.map(values["lang"].index).to_numpy("int64"), topics)
         return pd.DataFrame({"topic": topics, "words": words, "probability": chance[at]})
 

@@ -203,6 +203,23 @@ def test_mixture_reaches_its_targets(docs, empty):
     assert mixing.mix(empty, targets).count() == 0
 
 
+def test_topics_follow_the_subject_in_rare_languages_too(spark, monkeypatch):
+    """The first centres come from documents without the rare language, whose everyday words are those of one subject."""
+    monkeypatch.setattr(mixing, "START_DOCUMENTS", 12)
+    pick = random.Random(3)
+    own = {k: [f"{k}{i}" for i in range(30)] for k in ("en", "sea", "sky")}
+    own["de"] = own["sea"]
+    first = {r.doc_id for r in mixing.sample_documents(spark.range(330).toDF("doc_id"), 12).collect()}
+    rare = set([i for i in range(330) if i not in first][-30:])
+    rows = []
+    for i in range(330):
+        lang, subject = "de" if i in rare else "en", ("sea", "sky")[i % 2]
+        rows.append((i, " ".join(pick.choices(own[lang], k=150) + pick.choices(own[subject], k=60)), lang, "s", None))
+    table = spark.createDataFrame(rows, DOCS)
+    found = mixing.mix(table, {"source": {}, "lang": {"en": 0.5, "de": 0.5}}, topics=2).collect()
+    assert len({(r.doc_id % 2, r.topic) for r in found}) == 2 and len({r.topic for r in found}) == 2
+
+
 def test_secrets_are_found_and_masked(docs, empty):
     """The keys here are made up from hashes."""
     key = hashlib.sha1(b"made up").hexdigest()
