@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from .encoder import text_encoder
+from .encoder import text_encoder, text_slices
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 #: A cut inside a sentence costs as much as this many padding tokens; one between sentences, this many.
@@ -21,28 +21,42 @@ BREAK_COST, SENTENCE_COST = 64, 2
 STEP = 128
 
 
-def cut_points(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def cut_points(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarray, step: int = STEP) -> tuple[np.ndarray, np.ndarray]:
     """Positions where a sequence may end, ascending, and what a cut at each costs."""
     cost = np.full(len(ids) + 1, -1, "int32")
     cost[np.flatnonzero(ends_sentence[ids]) + 1] = SENTENCE_COST
     cost[doc_ends] = 0
     at = np.flatnonzero(cost >= 0)
     gaps = np.diff(at, prepend=0)
-    for end, gap in zip(at[gaps > STEP].tolist(), gaps[gaps > STEP].tolist()):
-        cost[np.arange(end - gap + STEP, end, STEP)] = BREAK_COST
+    for end, gap in zip(at[gaps > step].tolist(), gaps[gaps > step].tolist()):
+        cost[np.arange(end - gap + step, end, step)] = BREAK_COST
     at = np.flatnonzero(cost >= 0)
     at = at[at > 0]
     return at, cost[at]
 
 
+def _unpadded(points: np.ndarray, window: int) -> dict[int, list[int]]:
+    """For each point that ends a sequence shorter than ``window`` and a power of two long, where those begin."""
+    found: dict[int, list[int]] = {}
+    size = 1
+    while size < window:
+        begins = np.searchsorted(points, points - size)
+        for k in np.flatnonzero(points[begins] == points - size).tolist():
+            found.setdefault(k, []).append(int(begins[k]))
+        size *= 2
+    return found
+
+
 def best_cuts(at: np.ndarray, cost: np.ndarray, window: int) -> list[int]:
     """The cuts with the least padding plus cut costs, the last position among them.
 
     Ending a sequence at ``j`` that began at ``i`` pads it by ``window - (j - i)``. So the best
     start of a sequence ending at ``j`` has the least ``total(i) + i`` among the last ``window``
     positions. A queue of rising values holds the candidates; each enters and leaves it once.
+    A sequence whose length is a power of two needs no padding, so such starts are tried too.
     """
     points, costs = [0, *at.tolist()], [0, *cost.tolist()]
+    unpadded = _unpadded(np.array(points), window)
     total, came = [0] * len(points), [0] * len(points)
     queue = deque([(0, 0, 0)])  # total + position, position, index
     for k in range(1, len(points)):
@@ -50,7 +64,11 @@ def best_cuts(at: np.ndarray, cost: np.ndarray, window: int) -> list[int]:
         while queue[0][1] < j - window:
             queue.popleft()
         least, _, came[k] = queue[0]
-        total[k] = least + window - j + costs[k]
+        least += window - j
+        for i in unpadded.get(k, ()):
+            if total[i] < least:
+                least, came[k] = total[i], i
+        total[k] = least + costs[k]
         value = total[k] + j
         while queue and queue[-1][0] >= value:
             queue.pop()
@@ -104,9 +122,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = 1024, end_
         sequence = TaskContext.get().partitionId() << 33
         ids, docs_open, starts = np.zeros(0, "uint32"), pa.array([], pa.int64()), np.zeros(0, "int64")
         totals, skipped = np.zeros(0, "int64"), 0  # what the last batch left unpacked
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in text_slices(whole)):
             new, bounds = encoder.encode(batch["text"])
             new = np.insert(new, bounds[1:], end_id)
             begins = bounds[:-1] + np.arange(batch.num_rows)
@@ -114,7 +130,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = 1024, end_
             totals = np.concatenate([totals, np.diff(begins, append=len(new))])
             docs_open = pa.concat_arrays([docs_open, batch["doc_id"]])
             ids = np.concatenate([ids, new])
-            cuts = np.array(best_cuts(*cut_points(ids, np.append(starts[1:], len(ids)), ends_sentence), window)[:-1], "int64")
+            cuts = np.array(best_cuts(*cut_points(ids, np.append(starts[1:], len(ids)), ends_sentence, min(STEP, window)), window)[:-1], "int64")
             if not len(cuts):
                 continue
             yield _pieces(ids, starts, docs_open, skipped, totals, cuts, sequence)

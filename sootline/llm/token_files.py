@@ -13,7 +13,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from .encoder import text_encoder
+from .encoder import text_encoder, text_slices
 from .files import PendingFile, new_folder, open_folder, read_manifest
 from .shards import range_shards, sample_documents
 
@@ -78,7 +78,7 @@ def write_token_files(
             tokens = int(sum(x.sum() for _, _, x in index))
             return pa.RecordBatch.from_pylist([{"file": file.final.rsplit("/", 1)[1], "documents": sum(sizes), "tokens": tokens, "bytes": file.size}])
 
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole)):
             for run in _by_shard(batch):
                 at = run["shard"][0].as_py()
                 if file and (at != current or file.size >= file_bytes):
