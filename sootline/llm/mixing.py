@@ -43,24 +43,36 @@ def nearest_topics(units: np.ndarray, langs: np.ndarray, means: dict[str, np.nda
 
 def topic_sums(profiles: DataFrame, means: dict[str, np.ndarray], centres: np.ndarray) -> dict[tuple[str, int], np.ndarray]:
     """For each language and topic, the number of documents and the sum of their profiles, over all ``profiles``."""
-    names = ["documents", *(f"b{k}" for k in range(BUCKETS))]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[tuple[str, int], np.ndarray] = {}
+    def batch_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], np.ndarray]]:
         for batch in batches:
             units = np.frombuffer(b"".join(batch["profile"].to_pylist()), "uint16").reshape(-1, BUCKETS)
             langs = np.array(batch["lang"].to_pylist(), object)
             topics = nearest_topics(units, langs, means, centres) if means else np.zeros(len(langs), int)
             for key in set(zip(langs.tolist(), topics.tolist())):
                 own = units[(langs == key[0]) & (topics == key[1])]
-                sums[key] = sums.get(key, 0) + np.append(len(own), own.sum(0, dtype="int64"))
-        if sums:
-            keys = [pa.array([k for k, _ in sums]), pa.array([t for _, t in sums], pa.int32())]
-            yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, np.array([*sums.values()], "int64").T.copy())], ["lang", "topic", *names])
-
-    found = profiles.select("lang", "profile").mapInArrow(run, "lang string, topic int, " + ", ".join(f"{c} long" for c in names))
-    rows = found.groupBy("lang", "topic").agg(*[F.sum(c).alias(c) for c in names]).collect()
-    return {(r.lang, r.topic): np.array(r[2:], float) for r in rows}
+                yield key, np.append(len(own), own.sum(0, dtype="int64"))
+
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], np.ndarray]]:
+        for batch in batches:
+            for lang, topic, data in zip(*(batch[c].to_pylist() for c in ("lang", "topic", "sums"))):
+                yield (lang, topic), np.frombuffer(data, "int64")
+
+    def added(parts):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums: dict[tuple[str, int], np.ndarray] = {}
+            for key, part in parts(batches):
+                sums[key] = sums.get(key, 0) + part
+            if sums:
+                yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in sums]), pa.array([t for _, t in sums], pa.int32()), pa.array([s.tobytes() for s in sums.values()])], ["lang", "topic", "sums"])
+
+        return run
+
+    # The sums travel as one value a row: a column for each bucket would make very large generated code.
+    schema = "lang string, topic int, sums binary"
+    partial = profiles.select("lang", "profile").mapInArrow(added(batch_sums), schema)
+    rows = partial.repartition("lang", "topic").mapInArrow(added(task_sums), schema).collect()
+    return {(r.lang, r.topic): np.frombuffer(r.sums, "int64").astype(float) for r in rows}
 
 
 def fit_topics(profiles: DataFrame, n: int) -> tuple[dict[str, np.ndarray], np.ndarray]:

@@ -21,7 +21,7 @@ TIERS = np.log([8.0, 25.0, 80.0])
 LEXICONS = 4
 #: Single words that look like shouting: exclamations, runs of symbols, capitals.
 PATTERNS = [re.compile(p).search for p in (r"!{2,}", r"[#$%&*@]{3,}", r"^[A-ZÀ-Þ]{4,}$")]
-KEPT = 500_000
+KEPT = 200_000
 
 
 def terms(word: str) -> list[str]:
