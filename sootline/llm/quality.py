@@ -12,8 +12,9 @@ SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Per measure: a distance from the usual values that is always allowed, and whether low values count as odd too.
 MEASURES = {"word_length": (1.0, True), "symbol_rate": (0.05, False), "repeated_lines": (0.1, False), "repeated_words": (0.2, False)}
-#: A group with fewer usable documents than this borrows the thresholds of its language, then of the whole table.
-MIN_DOCUMENTS = 200
+#: A group's own quantiles count as much as its language's if it has so many usable documents, and more if it has more.
+#: In the same way, a language's quantiles are blended with those of the whole table.
+EVEN_DOCUMENTS = 200
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -67,6 +68,8 @@ def thresholds(measured: DataFrame) -> DataFrame:
     Each group's values go into a quantile sketch. Sketches merge, so a language's and the whole
     table's come from those of the groups, without another look at the documents. A value is odd
     if it lies further beyond the middle half of its group than three times that half's width.
+    The fewer documents a group has, the more its quantiles lean on those of its language and
+    of the whole table.
     """
     names = list(MEASURES)
     groups = measured.groupBy("lang", "source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in names])
@@ -79,10 +82,15 @@ def thresholds(measured: DataFrame) -> DataFrame:
         return df.select([F.col(c).alias(prefix + c) for c in df.columns])
 
     wider = groups.join(named(merged(["lang"]), "l_"), F.col("lang").eqNullSafe(F.col("l_lang"))).crossJoin(named(merged([]), "a_"))
-    picked = lambda m: F.when(F.col("n") >= MIN_DOCUMENTS, F.col(m)).when(F.col("l_n") >= MIN_DOCUMENTS, F.col("l_" + m)).otherwise(F.col("a_" + m))
+
+    def blended(m: str, q: float) -> Column:
+        own, lang, every = (F.kll_sketch_get_quantile_double(prefix + m, F.lit(q)) for prefix in ("", "l_", "a_"))
+        wide = (F.col("l_n") * lang + EVEN_DOCUMENTS * every) / (F.col("l_n") + EVEN_DOCUMENTS)
+        return (F.col("n") * own + EVEN_DOCUMENTS * wide) / (F.col("n") + EVEN_DOCUMENTS)
+
     bounds = []
     for m, (slack, low) in MEASURES.items():
-        q1, q3 = (F.kll_sketch_get_quantile_double(picked(m), F.lit(q)) for q in (0.25, 0.75))
+        q1, q3 = blended(m, 0.25), blended(m, 0.75)
         margin = F.greatest(3 * (q3 - q1), F.lit(slack))
         bounds += [(q1 - margin if low else F.lit(0.0)).alias(f"{m}_min"), (q3 + margin).alias(f"{m}_max")]
     return wider.select(F.col("lang").alias("t_lang"), F.col("source").alias("t_source"), *bounds)

@@ -17,8 +17,10 @@ LONG, LONG_SIZE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?:={1,2}(?![A-Za-z0
 #: What stands between a name and its value. The cheap look at it comes first, as most places in a text fail it.
 ASSIGNED = r"""[:=]>?\s{0,3}["']?(?:(?:Bearer|Basic)\s)?"""
 SECRET_NAME = r"(?i:token|secret|passw(?:or)?d|passphrase|passwd|pwd|api.?key|access.?key|private.?key|credentials?|auth(?:orization)?(?!or))(?![a-z])"
-#: The value of a name with a secret word in it: from 4 characters, any but spaces, to its closing quote or the next URL parameter.
-VALUE = r"""(?:(?<=")[^"\s]{4,}(?=")|(?<=')[^'\s]{4,}(?=')|(?:[^\s"'<>&]|&(?!\w+=)){4,}(?<![.,;:)\]}]))"""
+#: The value of a name with a secret word in it: from 4 characters, any but spaces, to its closing quote or the next URL
+#: parameter, without the stops behind it. Plain character classes only, as Java's matcher recurses over repeated groups.
+REST = r"""[.,;:)\]}]*+(?:&\w++=|[\s"'<>]|$)"""
+VALUE = rf"""(?:(?<=")[^"\s]{{4,}}(?=")|(?<=')[^'\s]{{4,}}(?=')|(?![^\s"'<>]{{0,3}}{REST})[^\s"'<>]{{4,}}?(?<![.,;:)\]}}])(?={REST}))"""
 GIVEN = rf"""(?<=[:=>\s"'])(?<={ASSIGNED})(?<={SECRET_NAME}[\w.-]{{0,20}}["']?\s{{0,3}}[:=]?{ASSIGNED})(?!(?:Bearer|Basic)\s){VALUE}"""
 CANDIDATE = f"{GIVEN}|{LONG}"
 SECRET_WORDS = "token|secret|passw|pwd|api.?key|access.?key|private|credential|auth|bearer"
@@ -142,12 +144,12 @@ def redact(docs: DataFrame, mask: str = "[SECRET]", labelled: DataFrame | None =
     secrets = scan_secrets(docs.select("doc_id", "text"), labelled).where("secret").groupBy("doc_id").agg(F.collect_set("candidate").alias("s"))
     secrets = settled(secrets, "secrets").select(F.col("doc_id").alias("secret_of"), F.array_sort("s").alias("secrets_found"))
     whole = docs["text"].cast("string")
-    shown = lambda c: F.coalesce(F.when(F.array_contains("secrets_found", c), F.lit(mask)).otherwise(c), F.lit(""))
+    shown = lambda c: F.coalesce(F.when(F.array_contains(secrets["secrets_found"], c), F.lit(mask)).otherwise(c), F.lit(""))
     parts = F.zip_with(F.split(whole, CANDIDATE), F.regexp_extract_all(whole, F.lit(CANDIDATE), F.lit(0)), lambda a, c: F.concat(a, shown(c)))
-    long = F.filter("secrets_found", lambda s: F.length(s) >= LONG_SIZE)
+    long = F.filter(secrets["secrets_found"], lambda s: F.length(s) >= LONG_SIZE)
     text: Column = F.aggregate(long, F.array_join(parts, ""), lambda t, s: F.replace(t, s, F.lit(mask)))
-    masked = F.when(F.col("secrets_found").isNull(), docs["text"]).otherwise(text)
-    joined = docs.join(secrets, docs["doc_id"].eqNullSafe(F.col("secret_of")), "left")
+    masked = F.when(secrets["secrets_found"].isNull(), docs["text"]).otherwise(text)
+    joined = docs.join(secrets, docs["doc_id"].eqNullSafe(secrets["secret_of"]), "left")
     sizes = {"n_chars": F.length(masked)} if "n_chars" in docs.columns else {}
-    changed = {"text": masked} | {k: F.when(F.col("secrets_found").isNull(), docs[k]).otherwise(v.cast(docs.schema[k].dataType)) for k, v in sizes.items()}
+    changed = {"text": masked} | {k: F.when(secrets["secrets_found"].isNull(), docs[k]).otherwise(v.cast(docs.schema[k].dataType)) for k, v in sizes.items()}
     return joined.select([changed.get(c, docs[c]).alias(c) for c in docs.columns])

@@ -71,13 +71,26 @@ def test_best_cuts_are_as_cheap_as_the_best_of_all():
     for _ in range(40):
         at = sorted(pick.sample(range(1, 40), 9)) + [40]
         cost = [pick.randint(0, 5) for _ in at]
-        price = lambda cuts: sum(12 - (b - a) + cost[at.index(b)] for a, b in zip([0, *cuts], cuts))
+        padding = lambda n: 0 if n & (n - 1) == 0 else 12 - n  # powers of two stay as they are
+        price = lambda cuts: sum(padding(b - a) + cost[at.index(b)] for a, b in zip([0, *cuts], cuts))
         choices = [[x for i, x in enumerate(at) if n >> i & 1 or i == 9] for n in range(1 << 9)]
         best = min((price(c) for c in choices if max(np.diff([0, *c])) <= 12), default=None)
         if best is not None:
             assert price(packing.best_cuts(np.array(at), np.array(cost), 12)) == best
 
 
+def test_windows_shorter_than_a_sentence_are_filled(docs):
+    assert max(p.offset + p.length for p in packing.pack(docs, window=100).collect()) == 100
+
+
+def test_long_batches_are_encoded_in_slices(tokenizer, monkeypatch):
+    monkeypatch.setattr(encoder, "SLICE_BYTES", 500)
+    monkeypatch.setattr(encoder, "SLICE_WORDS", 7)
+    batch = ODD + texts(20)
+    ids, bounds = tokenizer.encode(pa.array(batch, pa.string()))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [tokenizer.whole(t or "") for t in batch]
+
+
 def test_token_files_give_back_every_document(docs, empty, tokenizer):
     rows = sorted(((r.doc_id, r.text or "") for r in docs.collect()), key=lambda r: (r[0] is not None, r[0] or 0))
     before, expected = 0, []
@@ -249,6 +262,15 @@ def test_assigned_secrets_are_masked_whole(docs):
     assert {r.doc_id: r.text for r in masked.collect()} == {600 + i: t for i, t in enumerate(lines.values())}
 
 
+def test_very_long_assigned_values_are_masked(spark):
+    # The values are made up for this test.
+    values = ["q7" * 500_000, "x&" * 3000 + "Zq83hd9", "k9&" + "a1" * 30]
+    rows = [(i, f"see token={v}, and more", "mine") for i, v in enumerate(values)] + [(9, "token=ab&x=1 secret=abc...&y=12345", None)]
+    masked = {r.doc_id: r for r in secret_scan.redact(spark.createDataFrame(rows, "doc_id long, text string, secrets_found string")).collect()}
+    assert [masked[i].text for i in range(3)] == ["see token=[SECRET], and more"] * 3 and masked[0].secrets_found == "mine"
+    assert masked[9].text == rows[3][1]
+
+
 def test_toxicity_on_held_out_texts(spark, empty):
     """Insults are stood in for by made-up words; one label in thirty is wrong."""
     rows = [(i, t + (" vorkil grumpfen" if i % 6 == 0 else "") + " " + t[:20], None, None, None) for i, t in enumerate(texts(600, 9))]
