@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import mixing, nearest, packing, quality, secret_scan, simhash, token_files, toxicity, url_rules, warc
+from . import mixing, near_vectors, nearest, packing, phrases, quality, secret_scan, simhash, token_files, toxicity, url_rules, warc
 from ..sources.tables import read_table
 
 #: One label in four is set aside to measure the toxicity classifier.
@@ -67,3 +67,13 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents written as token files and read back."""
     return token_files.token_files_summary(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embeddings that point nearly the same way."""
+    return near_vectors.near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def collocated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of two and three words that belong together most, per language."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
