@@ -21,13 +21,13 @@ LETTERS = "[a-zA-ZÀ-ÖØ-öø-ɏ]+"
 PLAIN_WORD = re.compile(rf"({LETTERS})([.,]?)(?:(\n)({LETTERS})([.,]?))?").fullmatch
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of a batch in order, in slices of about ``SLICE_BYTES`` of text; a longer text is a slice of its own."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype("int64"))
+def text_slices(batch: pa.RecordBatch, size: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in order, in slices of about ``size`` bytes of text; a longer text is a slice of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype("int64"))
     at = 0
     while at < batch.num_rows:
         before = int(ends[at - 1]) if at else 0
-        end = max(at + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+        end = max(at + 1, int(np.searchsorted(ends, before + (size or SLICE_BYTES), side="right")))
         yield batch.slice(at, end - at)
         at = end
 

@@ -16,9 +16,9 @@ from .files import settled
 
 STOPS = r"[.,;:!?\n\x0b\f\r]+"
 #: One subtree group holds the suffixes of about so many word occurrences.
-GROUP_WORDS = 2_000_000
-#: A task joins equal suffixes of its texts, so many rows at a time, before it sends them.
-HELD_ROWS = 1_000_000
+GROUP_WORDS = 1_000_000
+#: Suffixes are counted over so much text before they are sent to their groups.
+COUNTED_BYTES = 16 << 20
 #: Size in bits of the filter of frequent words. It never drops one; as it fills up, more rare words pass.
 FILTER_BITS = 1 << 26
 UNKNOWN = "und"
@@ -33,7 +33,7 @@ def lang_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Dict
 
     A break stands before each text and between the pieces of a text.
     """
-    for batch in (part for whole in batches for part in text_slices(whole)):
+    for batch in (part for whole in batches for part in text_slices(whole, COUNTED_BYTES)):
         for lang in pc.unique(batch["lang"]).to_pylist():
             text = pc.ascii_lower(pc.fill_null(batch.filter(pc.equal(batch["lang"], lang))["text"], ""))
             text = pc.binary_join_element_wise("\n ", pc.replace_substring_regex(text, STOPS, " \n "), "")
@@ -64,66 +64,87 @@ def frequent_filter(words: DataFrame) -> np.ndarray:
     return bits
 
 
+PARTS = "part int, lang string, whole boolean, words string, counts binary"
+
+
 def suffixes(docs: DataFrame, passing: Broadcast, common: Broadcast, groups: int) -> DataFrame:
-    """The text from each frequent word on, cut after three words or before a rare word or a break, with its count.
+    """The text from each frequent word on, cut after three words or before a rare word or a break, counted by group.
 
-    ``head`` holds the first two words and ``last`` the third, if there is one. ``part`` is the
-    group of the suffix: all suffixes that begin with one word go together, but those of the
-    ``common`` words, which would fill a group alone, are told apart by all their words.
+    A group, ``part``, has all suffixes that begin with one word. Those of the ``common`` words,
+    which would fill a group alone, are told apart by all their words; there, ``whole`` is
+    false. A row holds a group's suffixes from some texts: the different words, one a line, and
+    for each suffix the places of its three words there (an empty word if it is shorter) and its count.
     """
 
-    def counted(table: pa.Table) -> pa.Table:
-        return table.group_by(["lang", "part", "head", "last"]).aggregate([("n", "sum")]).rename_columns(["lang", "part", "head", "last", "n"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, held = passing.value, []
+        bits = passing.value
         for lang, words, real in lang_words(batches):
             names, at = words.dictionary, words.indices.to_numpy().astype("int64")
-            start = zlib.crc32(f"{lang}\n".encode())
-            hashes = np.fromiter((zlib.crc32(w.encode("utf-8", "surrogatepass"), start) for w in names.to_pylist()), "int64", len(names))
-            bit = hashes % FILTER_BITS
-            good = (real & (bits[bit // 8] >> (bit % 8).astype("uint8") & 1).astype(bool))[at]
+            start, none = zlib.crc32(f"{lang}\n".encode()), len(names)
+            hashes = np.fromiter((zlib.crc32(w.encode("utf-8", "surrogatepass"), start) for w in names.to_pylist()), "int64", none)
+            good = (real & (bits[hashes % FILTER_BITS // 8] >> (hashes % 8).astype("uint8") & 1).astype(bool))[at]
             first = np.flatnonzero(good[:-1] & good[1:])
-            third = np.append(at, 0)[first + 2]
-            third[~np.append(good, False)[first + 2]] = len(names)
-            pairs, place = np.unique(at[first] * len(names) + at[first + 1], return_inverse=True)
-            found, n = np.unique(place * (len(names) + 1) + third, return_counts=True)
-            pair, last = found // (len(names) + 1), found % (len(names) + 1)
-            a, b = pairs // len(names), pairs % len(names)
-            spread = np.isin(hashes, common.value)[a]
-            part = np.where(spread[pair], hashes[a][pair] * 31 + hashes[b][pair] * 17 + np.append(hashes, 0)[last], hashes[a][pair]) % groups
-            heads = pc.binary_join_element_wise(names.take(pa.array(a)), names.take(pa.array(b)), " ")
-            ends = names.take(pa.array(last, mask=last == len(names)))
-            held.append(pa.table([pa.array([lang] * len(n), pa.string()), pa.array(part.astype("int32")), heads.take(pa.array(pair)), ends, pa.array(n)], ["lang", "part", "head", "last", "n"]))
-            if sum(map(len, held)) > HELD_ROWS:
-                yield from counted(pa.concat_tables(held)).to_batches()
-                held = []
-        if held:
-            yield from counted(pa.concat_tables(held)).to_batches()
-
-    return lang_of(docs).mapInArrow(run, "lang string, part int, head string, last string, n long")
-
-
-def subtree_totals(least: int, common: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+            third = np.append(at, none)[first + 2]
+            third[~np.append(good, False)[first + 2]] = none
+            pairs, place = np.unique(at[first] * none + at[first + 1], return_inverse=True)
+            found, n = np.unique(place * (none + 1) + third, return_counts=True)
+            pair, last = np.divmod(found, none + 1)
+            a, b = np.divmod(pairs[pair], none)
+            whole = ~np.isin(hashes, common.value)[a]
+            part = np.where(whole, hashes[a], hashes[a] * 31 + hashes[b] * 17 + np.append(hashes, 0)[last]) % groups
+            order = np.lexsort([whole, part])
+            rows, part, whole = np.column_stack([a, b, last, n])[order], part[order], whole[order]
+            edges = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (whole[1:] != whole[:-1])])) if len(part) else np.zeros(0, int)
+            used, counts = [], []
+            for own in np.split(rows, edges[1:]) if len(edges) else ():
+                different, places = np.unique(own[:, :3], return_inverse=True)
+                used.append(different)
+                counts.append(np.column_stack([places.reshape(-1, 3), own[:, 3]]).astype("<i4").tobytes())
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, used)]), pa.int32()), pa.concat_arrays([names, pa.array([""])]).take(pa.array(np.concatenate([np.zeros(0, "int64"), *used]))))
+            columns = [pa.array(part[edges].astype("int32")), pa.array([lang] * len(edges), pa.string()), pa.array(whole[edges]), pc.binary_join(lists, "\n"), pa.array(counts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in PARTS.split(", ")])
+
+    return lang_of(docs).mapInArrow(run, PARTS)
+
+
+def subtree_totals(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The nodes of one group's subtrees: a leaf is a suffix, and an inner node has the total of its leaves.
 
     Nodes below ``least`` are left out, unless other groups hold leaves of theirs.
     """
 
+    def totals(rows: pa.Table, whole: bool) -> tuple[pa.Array, np.ndarray]:
+        lines = pc.split_pattern(rows["words"], "\n")
+        sizes = pc.list_value_length(lines).to_numpy()
+        words = pc.list_flatten(lines).combine_chunks().dictionary_encode()
+        names, code = words.dictionary, words.indices.to_numpy().astype("int64")
+        counts = [np.frombuffer(c, "<i4").reshape(-1, 4) for c in rows["counts"].to_pylist()]
+        places = np.concatenate([c[:, :3] + at for c, at in zip(counts, np.cumsum(sizes) - sizes)])
+        n = np.concatenate([c[:, 3] for c in counts])
+        a, b, last = code[places].T
+        inner, place = np.unique(a * len(names) + b, return_inverse=True)
+        above = np.bincount(place, n).astype("int64")
+        empty = names.index("").as_py()
+        leaf = last != empty
+        leaves, place = np.unique(place[leaf] * len(names) + last[leaf], return_inverse=True)
+        below = np.bincount(place, n[leaf], len(leaves)).astype("int64")
+        leaves, below = leaves[below >= least], below[below >= least]
+        kept = np.flatnonzero(above >= (least if whole else 1))
+        word = lambda codes: names.take(pa.array(codes))
+        head = inner[leaves // len(names)]
+        triples = pc.binary_join_element_wise(word(head // len(names)), word(head % len(names)), word(leaves % len(names)), " ")
+        pairs = pc.binary_join_element_wise(word(inner[kept] // len(names)), word(inner[kept] % len(names)), " ")
+        return pa.concat_arrays([triples, pairs]), np.concatenate([below, above[kept]])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(list(batches), pa.schema([("lang", pa.string()), ("head", pa.string()), ("last", pa.string()), ("n", pa.int64())]))
-        leaves = rows.group_by(["lang", "head", "last"]).aggregate([("n", "sum")])
-        whole = leaves.filter(pc.and_(pc.is_valid(leaves["last"]), pc.greater_equal(leaves["n_sum"], least)))
-        inner = leaves.group_by(["lang", "head"]).aggregate([("n_sum", "sum")])
-        small = pc.less(inner["n_sum_sum"], least).to_numpy()
-        keep = ~small
-        for i in np.flatnonzero(small).tolist() if len(common.value) else []:
-            first = inner["head"][i].as_py().split(" ", 1)[0]
-            keep[i] = zlib.crc32(f"{inner['lang'][i].as_py()}\n{first}".encode()) in common.value
-        inner = inner.filter(pa.array(keep))
-        phrases = pc.binary_join_element_wise(whole["head"], whole["last"], " ")
-        for lang, phrase, n in ((whole["lang"], phrases, whole["n_sum"]), (inner["lang"], inner["head"], inner["n_sum_sum"])):
-            yield from pa.table([lang, phrase, n], ["lang", "phrase", "f"]).to_batches()
+        held = [b for b in batches if b.num_rows]
+        rows = pa.Table.from_batches(held) if held else None
+        for lang in pc.unique(rows["lang"]).to_pylist() if held else ():
+            for whole in (True, False):
+                own = rows.filter(pc.and_(pc.equal(rows["lang"], lang), pc.equal(rows["whole"], whole)))
+                if len(own):
+                    phrases, n = totals(own, whole)
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), phrases, pa.array(n)], ["lang", "phrase", "f"])
 
     return run
 
@@ -142,8 +163,8 @@ def phrase_counts(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
     hashed = F.crc32(F.concat("lang", F.lit("\n"), "phrase").cast("binary"))
     # Words that fill a quarter of a group: at most four times as many as there are groups.
     common = context.broadcast(np.array([r[0] for r in frequent.where(F.col("f") > GROUP_WORDS // 4).select(hashed).collect()], "int64"))
-    parts = suffixes(docs, passing, common, groups).repartitionById(groups, F.col("part")).drop("part")
-    nodes = parts.mapInArrow(subtree_totals(least, common), "lang string, phrase string, f long")
+    parts = suffixes(docs, passing, common, groups).repartitionById(groups, F.col("part"))
+    nodes = parts.mapInArrow(subtree_totals(least), "lang string, phrase string, f long")
     return nodes.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
 
 

@@ -36,7 +36,7 @@ def plain_collocations(rows, least, top):
 @pytest.mark.parametrize("group_words", [2_000_000, 900])
 def test_collocations_equal_a_plain_count(spark, monkeypatch, group_words):
     monkeypatch.setattr(phrases, "GROUP_WORDS", group_words)
-    monkeypatch.setattr(phrases, "HELD_ROWS", 50)
+    monkeypatch.setattr(phrases, "COUNTED_BYTES", group_words)
     pick = random.Random(2)
     stock = ["the", "of", "New", "york", "CITY", "é", "É", "日本", "a-b", "x\x01y", " "] + ["w%d" % i for i in range(25)]
     said = lambda: "".join(pick.choice([*stock, "new york city", "of the"]) + pick.choice([" "] * 9 + ["  ", "\t", ". ", ",", "\n", "\r\n", "!"]) for _ in range(pick.randint(0, 120)))
