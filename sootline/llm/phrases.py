@@ -17,8 +17,8 @@ from .files import settled
 STOPS = r"[.,;:!?\n\x0b\f\r]+"
 #: One subtree group holds the suffixes of about so many word occurrences.
 GROUP_WORDS = 1_000_000
-#: Suffixes are counted over so much text before they are sent to their groups.
-COUNTED_BYTES = 16 << 20
+#: Suffixes are counted over so many words at most before they are sent to their groups.
+COUNTED_WORDS = 1 << 20
 #: Size in bits of the filter of frequent words. It never drops one; as it fills up, more rare words pass.
 FILTER_BITS = 1 << 26
 UNKNOWN = "und"
@@ -28,28 +28,36 @@ def lang_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("string"))
 
 
-def lang_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.DictionaryArray, np.ndarray]]:
-    """For bounded slices of the texts, per language: all words in order, and which of them are words and not breaks.
+def lang_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray, int]]:
+    """For bounded slices of the texts, per language: the different words, all words in order as places there, and their number.
 
-    A break stands before each text and between the pieces of a text.
+    A line break stands before each text and between the pieces of a text. Two words more than
+    the number may follow; they begin the next slice.
     """
-    for batch in (part for whole in batches for part in text_slices(whole, COUNTED_BYTES)):
+    for batch in (part for whole in batches for part in text_slices(whole)):
         for lang in pc.unique(batch["lang"]).to_pylist():
             text = pc.ascii_lower(pc.fill_null(batch.filter(pc.equal(batch["lang"], lang))["text"], ""))
-            text = pc.binary_join_element_wise("\n ", pc.replace_substring_regex(text, STOPS, " \n "), "")
-            words = pc.split_pattern_regex(text, r"[ \t]+").flatten().dictionary_encode()
-            breaks = pc.is_in(words.dictionary, pa.array(["", "\n"])).to_numpy(zero_copy_only=False)
-            yield lang, words, ~breaks
+            text = pc.replace_substring(pc.replace_substring_regex(text, STOPS, " \n "), "\t", " ")
+            words = pc.split_pattern(pc.binary_join_element_wise("\n", text, " "), " ").flatten()
+            words = words.filter(pc.not_equal(words, ""))
+            for at in range(0, len(words), COUNTED_WORDS):
+                own = words.slice(at, COUNTED_WORDS + 2).dictionary_encode()
+                yield lang, own.dictionary, own.indices.to_numpy().astype("int64"), min(COUNTED_WORDS, len(words) - at)
+
+
+def _breaks(names: pa.Array) -> np.ndarray:
+    return pc.equal(names, "\n").to_numpy(zero_copy_only=False)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """How often each word occurs in each language: lang, phrase, f."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words, real in lang_words(batches):
-            counts = np.bincount(words.indices.to_numpy(), minlength=len(real))
-            found = words.dictionary.filter(pa.array(real))
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), found, pa.array(counts[real])], ["lang", "phrase", "f"])
+        for lang, names, at, own in lang_words(batches):
+            counts = np.bincount(at[:own], minlength=len(names))
+            counts[_breaks(names)] = 0
+            some = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(some), pa.string()), names.take(pa.array(some)), pa.array(counts[some])], ["lang", "phrase", "f"])
 
     return lang_of(docs).mapInArrow(run, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
@@ -78,21 +86,20 @@ def suffixes(docs: DataFrame, passing: Broadcast, common: Broadcast, groups: int
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = passing.value
-        for lang, words, real in lang_words(batches):
-            names, at = words.dictionary, words.indices.to_numpy().astype("int64")
+        for lang, names, at, words in lang_words(batches):
             start, none = zlib.crc32(f"{lang}\n".encode()), len(names)
             hashes = np.fromiter((zlib.crc32(w.encode("utf-8", "surrogatepass"), start) for w in names.to_pylist()), "int64", none)
-            good = (real & (bits[hashes % FILTER_BITS // 8] >> (hashes % 8).astype("uint8") & 1).astype(bool))[at]
-            first = np.flatnonzero(good[:-1] & good[1:])
-            third = np.append(at, none)[first + 2]
-            third[~np.append(good, False)[first + 2]] = none
-            pairs, place = np.unique(at[first] * none + at[first + 1], return_inverse=True)
-            found, n = np.unique(place * (none + 1) + third, return_counts=True)
+            passed = (bits[hashes % FILTER_BITS // 8] >> (hashes % 8).astype("uint8") & 1).astype(bool)
+            passed[_breaks(names)] = False
+            at = np.append(np.where(passed[at], at, none), [none, none])
+            a, b, last = at[:words], at[1 : words + 1], at[2 : words + 2]
+            first = (a < none) & (b < none)
+            found, n = np.unique((a[first] * none + b[first]) * (none + 1) + last[first], return_counts=True)
             pair, last = np.divmod(found, none + 1)
-            a, b = np.divmod(pairs[pair], none)
+            a, b = np.divmod(pair, none)
             whole = ~np.isin(hashes, common.value)[a]
             part = np.where(whole, hashes[a], hashes[a] * 31 + hashes[b] * 17 + np.append(hashes, 0)[last]) % groups
-            order = np.lexsort([whole, part])
+            order = np.argsort(2 * part + whole)
             rows, part, whole = np.column_stack([a, b, last, n])[order], part[order], whole[order]
             edges = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (whole[1:] != whole[:-1])])) if len(part) else np.zeros(0, int)
             used, counts = [], []
