@@ -1,4 +1,4 @@
-"""From stored feed responses to a named measurement table, by way of hourly CSV and daily archives."""
+"""From stored feed responses to hourly CSV files, daily archives and a named measurement table."""
 
 from __future__ import annotations
 
@@ -6,33 +6,33 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..schema import READING_COLUMNS
 from ..sources.feed import feed_readings
-from ..sources.sinks import land_hourly_csv
-from ..sources.storage import exists
+from ..sources.hourly_files import land_hourly_files
+from ..sources.landing import landed_records, read_landing_files
 from .feed_ingest import parse_once
-from .rollover import DAY_PARTITION, FOLDER_PARTITION, rollover_all
+from .file_archive import archive_landed_files
 
 
-def create_table(spark: SparkSession, name: str, location: str) -> None:
-    """Creates the measurement table ``name`` over ``location``, partitioned by day, when it is absent."""
-    columns = ", ".join(f"`{c}` string" for c in [*READING_COLUMNS, DAY_PARTITION, FOLDER_PARTITION])
-    place = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"create table if not exists {name} ({columns}) using parquet partitioned by ({DAY_PARTITION}, {FOLDER_PARTITION}) location '{place}'")
+def feed_day_archive(spark: SparkSession, pages: DataFrame, root: str, name: str, batch: str = "feed") -> DataFrame:
+    """Lands the readings of all accepted responses by collection hour, then archives and loads each day.
+
+    Running it again with the same ``batch`` changes nothing; another batch adds its readings.
+    """
+    land_hourly_files(feed_readings(parse_once(spark, pages, f"{root}/work")), f"{root}/landing", batch)
+    table = archive_landed_files(spark, f"{root}/landing", f"{root}/archive", name, f"{root}/readings", multiline=True)
+    return table.select("day", *READING_COLUMNS)
 
 
-def archive_landed_days(spark: SparkSession, landing: str, archive: str, name: str, location: str, retire: bool = False) -> DataFrame:
-    """Archives every landed day and loads it into the table ``name``; returns the table with its ``day``.
+def feed_hourly_files(spark: SparkSession, batches: list[DataFrame], root: str) -> DataFrame:
+    """Lands one batch of responses after the other; one row per hourly file as it stands after the last.
 
-    A rerun replaces each day's rows, and days whose files were all retired are skipped.
+    The file's path below ``root``, its size, its records, and the collection stamps in them.
     """
-    create_table(spark, name, location)
-    if exists(spark, landing):
-        rollover_all(spark, landing, archive, location, retire)
-        spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
-    return spark.table(name).select(F.col(DAY_PARTITION).alias("day"), *READING_COLUMNS)
-
-
-def feed_day_archive(spark: SparkSession, pages: DataFrame, root: str, name: str) -> DataFrame:
-    """Lands the readings of all accepted responses by collection hour, then archives and loads each day."""
-    land_hourly_csv(feed_readings(parse_once(spark, pages, f"{root}/work")), f"{root}/landing")
-    return archive_landed_days(spark, f"{root}/landing", f"{root}/archive", name, f"{root}/readings")
+    for i, pages in enumerate(batches):
+        land_hourly_files(feed_readings(parse_once(spark, pages, f"{root}/work/{i}")), f"{root}/landing/feed", str(i))
+    files = read_landing_files(spark, f"{root}/landing/feed")
+    path = F.concat(F.lit("landing/feed/"), F.substring_index("file_path", "/landing/feed/", -1)).alias("file_path")
+    records = landed_records(files.select("*", F.octet_length("content").cast("long").alias("n_bytes")), ["file_path", "n_bytes"], multiline=True)
+    stamp = F.col("collected_at")
+    return records.groupBy(path, "n_bytes").agg(
+        F.count("*").alias("n_records"), F.countDistinct(stamp).alias("n_stamps"), F.min(stamp).alias("first_stamp"), F.max(stamp).alias("last_stamp")
+    )

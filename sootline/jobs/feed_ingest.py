@@ -16,12 +16,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..plans.warehouse import value_counts
 from ..schema import MANUAL_COLUMNS
 from ..sources.feed import envelope_status, feed_readings, manual_items, rejected_responses, with_envelope
-from ..sources.sinks import append_to_table, conform, land_hourly_csv, write_csv_export
+from ..sources.hourly_files import land_hourly_files
+from ..sources.sinks import append_to_table, conform, write_csv_export
 
 
 @dataclass(frozen=True)
 class FeedIngestOutputs:
-    """Where one ingest run writes: landing CSV root, measurement table and side tables."""
+    """Where one ingest run writes: landing CSV root, measurement table and side tables.
+
+    ``work`` is the run's own folder. It also names the run's batch in the landing folder, where
+    runs add to each other's hours.
+    """
 
     work: str
     landing: str
@@ -50,7 +55,7 @@ def hourly_feed_ingest(spark: SparkSession, pages: DataFrame, out: FeedIngestOut
     envelope_status(parsed).write.mode("append").parquet(out.status)
     rejected_responses(parsed).write.mode("append").parquet(out.quarantine)
     rows = feed_readings(parsed)
-    land_hourly_csv(rows, out.landing)
+    land_hourly_files(rows, out.landing, out.work)
     append_to_table(rows, out.table)
     return rows
 
@@ -77,7 +82,3 @@ def manual_snapshot_ingest(spark: SparkSession, pages: DataFrame, out: ManualIng
     append_to_table(five, out.table)
     return five
 
-
-def ingested_row_count(table: DataFrame) -> DataFrame:
-    """Rows in a measurement table, the check made after each load."""
-    return table.agg(F.count(F.lit(1)).alias("n_rows"))

@@ -355,6 +355,13 @@ def feed_day_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run(spark, read_table(spark, tables_dir, "feed_pages", spread=True), base, f"readings_{base[-32:]}")
 
 
+def feed_hourly_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored responses landed in two batches as one CSV file per collection hour; what each file holds."""
+    from .jobs.feed_archive import feed_hourly_files as run
+    pages = read_table(spark, tables_dir, "feed_pages", spread=True)
+    return run(spark, [pages.where("request_id % 2 = 0"), pages.where("request_id % 2 != 0")], run_dir(spark, "feed_hourly_files"))
+
+
 def station_hourly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed measurement per station and time from loaded, landed and feed data, the latest version winning."""
     from .jobs.history import pooled_readings, write_history

@@ -1,8 +1,8 @@
 """Landed hourly CSV files: reading their records by header name, and listing them.
 
 A landed file is UTF-8 text: an optional BOM, one header line, then one record per
-line; fields are comma-separated, double-quoted when they hold a comma, with '""' for
-a quote. Files differ in column order and may carry extra columns, so records bind to
+line, ended by LF or CRLF; fields are comma-separated, double-quoted when they hold a comma,
+with '""' for a quote. Where asked, quoted fields may also hold line breaks. Files differ in column order and may carry extra columns, so records bind to
 the 29 measurement columns by header name, per file. The parsing is expressed with
 Spark SQL functions over a DataFrame of (file_path, content); each file is read by one
 task and no step shuffles.
@@ -81,6 +81,28 @@ def csv_fields(line: Column) -> Column:
     return F.transform(raw, unquote)
 
 
+# Stand-ins for a line break inside quotes and for their own first character.
+_BREAK, _SELF = "\x01n", "\x01s"
+
+
+def one_line_records(content: Column) -> Column:
+    """The text with line breaks inside quotes written as stand-ins, so that each record is one line."""
+    held = lambda part: F.replace(F.replace(part, F.lit("\x01"), F.lit(_SELF)), F.lit("\n"), F.lit(_BREAK))
+    parts = F.transform(F.split(content, '"', -1), lambda part, i: F.when(i % 2 == 1, held(part)).otherwise(F.replace(part, F.lit("\x01"), F.lit(_SELF))))
+    return F.array_join(parts, '"')
+
+
+def restored_breaks(text: Column) -> Column:
+    """Undoes :func:`one_line_records` in one field."""
+    return F.replace(F.replace(text, F.lit(_BREAK), F.lit("\n")), F.lit(_SELF), F.lit("\x01"))
+
+
+def unix_lines(content: Column) -> Column:
+    """The text with LF line ends, if its first line ends in CRLF."""
+    crlf = F.substring_index(content, "\n", 1).endswith("\r")
+    return F.when(crlf, F.replace(content, F.lit("\r\n"), F.lit("\n"))).otherwise(content)
+
+
 def file_lines(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per line of each file (header included), with the header's column positions.
 
@@ -89,6 +111,7 @@ def file_lines(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     keep = keep or ["file_path"]
     positions = [F.array_position(F.col("header"), c).cast("int").alias(f"_p_{c}") for c in READING_COLUMNS]
+    files = files.withColumn("content", unix_lines(F.col("content")))
     with_header = files.select(*keep, header_columns("content").alias("header"), "content")
     # Header positions are computed once per file, before the file is split into lines.
     per_file = with_header.select(*keep, "header", *positions, "content")
@@ -99,19 +122,24 @@ def file_lines(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return lines.withColumn("is_record", (F.col("pos") > 0) & (F.col("line") != ""))
 
 
-def landed_records(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def landed_records(files: DataFrame, keep: list[str] | None = None, multiline: bool = False) -> DataFrame:
     """Every record of every '.csv' file, bound to the 29 columns by header name.
 
     Output: ``keep`` columns (default ``file_path``), ``line_no`` (1-based after the
     header), then the 29 measurement columns. Columns a file lacks are NULL, extra
-    columns are dropped, empty fields are NULL and other text is kept exactly.
+    columns are dropped, empty fields are NULL and other text is kept exactly. With
+    ``multiline``, quoted fields may hold line breaks; a stray quote then runs on to the next.
     """
     keep = keep or ["file_path"]
-    lines = file_lines(files.where(is_csv("file_path")), keep).where("is_record")
+    files = files.where(is_csv("file_path"))
+    if multiline:
+        files = files.withColumn("content", one_line_records(F.col("content")))
+    lines = file_lines(files, keep).where("is_record")
     parsed = lines.select(*keep, F.col("pos").cast("bigint").alias("line_no"),
                           *[f"_p_{c}" for c in READING_COLUMNS], csv_fields(F.col("line")).alias("f"))
+    value = restored_breaks if multiline else lambda text: text
     cols = [
-        F.when(F.col(f"_p_{c}") > 0, F.try_element_at(F.col("f"), F.col(f"_p_{c}"))).alias(c)
+        F.when(F.col(f"_p_{c}") > 0, value(F.try_element_at(F.col("f"), F.col(f"_p_{c}")))).alias(c)
         for c in READING_COLUMNS
     ]
     return parsed.select(*keep, "line_no", *cols)

@@ -1,4 +1,4 @@
-"""Writing measurement rows: spreadsheet-safe CSV, hourly landing files and table appends."""
+"""Writing measurement rows: spreadsheet-safe CSV and table appends."""
 
 from __future__ import annotations
 
@@ -31,26 +31,6 @@ def conform(df: DataFrame) -> DataFrame:
     return df.select(*[(F.col(c) if c in have else F.lit(None)).cast("string").alias(c) for c in READING_COLUMNS])
 
 
-def land_hourly_csv(rows: DataFrame, landing_root: str) -> None:
-    """Land rows as CSV, one file per collection hour, under ``collected_date=/collected_hour=``.
-
-    Rows are routed by their own ``collected_at`` (the run's collection instant), so a
-    run that crosses the hour still lands each poll in its hour. Rewriting an hour
-    replaces only that hour's file (dynamic partition overwrite).
-    """
-    keyed = conform(rows).withColumn("collected_date", F.substring("collected_at", 1, 10)).withColumn(
-        "collected_hour", F.substring("collected_at", 12, 2)
-    )
-    (
-        with_bom_header(keyed.repartition("collected_date", "collected_hour"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**CSV_OPTIONS)
-        .partitionBy("collected_date", "collected_hour")
-        .csv(landing_root)
-    )
-
-
 def append_to_table(rows: DataFrame, table_path: str) -> None:
     """Append rows to a Parquet measurement table, creating it when absent (no deduplication)."""
     conform(rows).write.mode("append").parquet(table_path)

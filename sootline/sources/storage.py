@@ -42,6 +42,18 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Gives a finished file its final name in one step, in place of any file that has it."""
+    fs = spark.sparkContext._jvm.org.apache.hadoop.fs
+    source_path, target_path = fs.Path(source), fs.Path(target)
+    files, _ = _fs(spark, target)
+    files.mkdirs(target_path.getParent())
+    how = spark.sparkContext._gateway.new_array(getattr(fs, "Options$Rename"), 1)
+    how[0] = getattr(fs, "Options$Rename").OVERWRITE
+    context = fs.FileContext.getFileContext(files.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(files.makeQualified(source_path), files.makeQualified(target_path), how)
+
+
 def delete_tree(spark: SparkSession, path: str) -> None:
     """Remove a folder this process wrote itself (callers pass only their own outputs)."""
     fs, p = _fs(spark, path)

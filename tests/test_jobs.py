@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from sootline.jobs.compaction import compact_history
 from sootline.jobs.rollover import day_folders, rollover_day
 from sootline.jobs.upsert import merge_by_key
+from sootline.plans.landing import landing_day_inventory
 from sootline.schema import READING_COLUMNS
-from sootline.sources.sinks import land_hourly_csv, with_bom_header
+from sootline.sources.landing import landed_records, read_landing_files
 from sootline.sources.tables import read_readings
 
 HEADER = ",".join(READING_COLUMNS)
@@ -92,22 +93,6 @@ def test_upsert_precedence_and_rerun(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
 
 
-def test_landing_csv_has_bom_and_hour_files(spark, tmp_path):
-    rows = frame(spark, [
-        reading(stationName="가", sidoName="서울", collected_at="2026-01-01 05:00:07"),
-        reading(stationName="나, 다", sidoName="서울", collected_at="2026-01-01 06:00:01"),
-    ])
-    land_hourly_csv(rows, str(tmp_path / "land"))
-    hour = tmp_path / "land" / "collected_date=2026-01-01" / "collected_hour=05"
-    files = [f for f in os.listdir(hour) if f.endswith(".csv")]
-    assert len(files) == 1
-    with open(hour / files[0], "rb") as fh:
-        assert fh.read(3) == b"\xef\xbb\xbf"
-    back = spark.read.option("header", True).csv(str(tmp_path / "land"))
-    assert sorted(r.stationName for r in back.collect()) == ["가", "나, 다"]
-    assert with_bom_header(rows).columns[0] == "﻿stationName"
-
-
 def test_upsert_day_table_rewrites_only_touched_days(spark, tmp_path):
     from sootline.jobs.upsert import upsert_day_table
 
@@ -158,9 +143,9 @@ def test_hourly_feed_ingest_outputs(spark, odd_dir, tmp_path):
     quarantined = {r.request_id: r.payload for r in spark.read.parquet(out.quarantine).collect()}
     originals = {r.request_id: r.payload for r in pages.collect()}
     assert quarantined and all(originals[k] == v for k, v in quarantined.items())
-    landed = spark.read.option("header", True).option("encoding", "UTF-8").csv(out.landing)
-    assert landed.count() == expected.count()
-    hours = {(r.collected_date, r.collected_hour) for r in landed.select("collected_date", "collected_hour").distinct().collect()}
+    files = read_landing_files(spark, out.landing)
+    assert landed_records(files, multiline=True).count() == expected.count()
+    hours = {(r.day, h) for r in landing_day_inventory(files).collect() for h in r.hours}
     stamps = {(r.collected_at[:10], int(r.collected_at[11:13])) for r in expected.select("collected_at").distinct().collect()}
     assert {(str(d), int(h)) for d, h in hours} == stamps
 

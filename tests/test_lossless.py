@@ -1,5 +1,7 @@
 """Jobs and reports that must neither lose nor change data, on inputs made up for each case."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from sootline.operators.snapshots import latest_snapshot
 from sootline.schema import READING_COLUMNS
 from sootline.sources.fetch import FeedReader
 from sootline.sources.landing import landed_records, read_csv_strict, read_landing_files
-from sootline.sources.sinks import conform, land_hourly_csv, write_csv_export
+from sootline.sources.hourly_files import land_hourly_files
+from sootline.sources.sinks import conform, write_csv_export
 from sootline.sources.tables import table_glob
 from sootline.streaming.feed_stream import read_ingested, start_feed_ingest, stream_feed_pages
 from sootline.streaming.readings_streams import stream_readings
@@ -24,15 +27,16 @@ def readings(spark, rows):
 def test_rollover_keeps_collectors_apart_and_finds_the_hourly_landing(spark, tmp_path):
     odd = 'q"x, y '
     for collector, name in (("a/b/c/d/e", odd), ("f", " B")):
-        land_hourly_csv(readings(spark, [(name, "r", "2026-01-02 03:00:00"), (name, "r", "2026-01-02 04:00:00")]), str(tmp_path / "landing" / collector))
+        land_hourly_files(readings(spark, [(name, "r", "2026-01-02 03:00:00"), (name, "r", "2026-01-02 04:00:00")]), str(tmp_path / "landing" / collector), "one")
     root, archive, table = (str(tmp_path / x) for x in ("landing", "archive", "table"))
-    assert day_folders(spark, root) == ["a/b/c/d/e/collected_date=2026-01-02", "f/collected_date=2026-01-02"]
+    assert day_folders(spark, root) == ["a/b/c/d/e/2026-01-02", "f/2026-01-02"]
     assert [r.n_rows for r in rollover_all(spark, root, archive, table).collect()] == [2, 2]
     assert [r.n_rows for r in rollover_all(spark, root, archive, table, retire=True).collect()] == [2, 2]
     assert sorted(r.stationName for r in spark.read.parquet(table).collect()) == [" B", " B", odd, odd]
     assert spark.read.parquet(f"{archive}/daily/2026-01-02.parquet").count() == 4
     assert rollover_all(spark, root, archive, table, retire=True).count() == 0
-    land_hourly_csv(readings(spark, [("late", "r", "2026-01-02 05:00:00")]), f"{root}/f")
+    os.remove(f"{root}/f/2026-01-02/data_2026-01-02_03.csv")
+    land_hourly_files(readings(spark, [("late", "r", "2026-01-02 05:00:00")]), f"{root}/f", "two")
     assert [(r.day_folder[0], r.n_rows) for r in rollover_all(spark, root, archive, table).collect()] == [("f", 3)]
     assert spark.read.parquet(table).count() == 5
 

@@ -3,11 +3,11 @@
 import datetime as dt
 import uuid
 
-from sootline.jobs.feed_archive import archive_landed_days
+from sootline.jobs.file_archive import archive_landed_files
 from sootline.jobs.history import write_history
 from sootline.jobs.typed_load import landing_typed_load
 from sootline.schema import READING_COLUMNS
-from sootline.sources.sinks import land_hourly_csv
+from sootline.sources.hourly_files import land_hourly_files
 
 from .test_station_sequences import rows
 
@@ -55,13 +55,13 @@ def test_texts_survive_the_archive(spark, tmp_path):
     # Made-up names with everything that CSV treats specially.
     names = ['a,b', 'say "so"', "back\\slash", "two\nlines", "win\r\ndows", " edge ", "-", "007", "", '\\"', "plain", "plain"]
     items = [dict(stationName=n, sidoName="R", collected_at=f"2026-01-0{1 + i % 2} 0{i % 3}:00:00") for i, n in enumerate(names)]
-    land_hourly_csv(rows(spark, items), str(tmp_path / "landing"))
+    land_hourly_files(rows(spark, items), str(tmp_path / "landing"), "one")
     table = f"archived_{uuid.uuid4().hex}"
     key = lambda row: tuple((v is not None, v or "") for v in row)
-    want = sorted((tuple([i["collected_at"][:10], *(i.get(c) for c in READING_COLUMNS)]) for i in items), key=key)
+    want = sorted((tuple([i["collected_at"][:10], *(i.get(c) or None for c in READING_COLUMNS)]) for i in items), key=key)
     try:
-        for retire in (False, True, False):
-            loaded = archive_landed_days(spark, str(tmp_path / "landing"), str(tmp_path / "archive"), table, str(tmp_path / "readings"), retire)
-            assert sorted(map(tuple, loaded.collect()), key=key) == want
+        for _ in range(3):
+            loaded = archive_landed_files(spark, str(tmp_path / "landing"), str(tmp_path / "archive"), table, str(tmp_path / "readings"), multiline=True)
+            assert sorted(map(tuple, loaded.drop("file_path").collect()), key=key) == want
     finally:
         spark.sql(f"drop table if exists {table}")
