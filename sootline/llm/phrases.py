@@ -17,6 +17,8 @@ from .files import settled
 STOPS = r"[.,;:!?\n\x0b\f\r]+"
 #: One subtree group holds the suffixes of about so many word occurrences.
 GROUP_WORDS = 1_000_000
+#: A word with more occurrences than this doesn't keep all its suffixes in one group.
+SHARE_WORDS = GROUP_WORDS // 4
 #: Suffixes are counted over so many words at most before they are sent to their groups.
 COUNTED_WORDS = 1 << 20
 #: Size in bits of the filter of frequent words. It never drops one; as it fills up, more rare words pass.
@@ -79,13 +81,13 @@ def suffixes(docs: DataFrame, passing: Broadcast, common: Broadcast, groups: int
     """The text from each frequent word on, cut after three words or before a rare word or a break, counted by group.
 
     A group, ``part``, has all suffixes that begin with one word. Those of the ``common`` words,
-    which would fill a group alone, are told apart by all their words; there, ``whole`` is
-    false. A row holds a group's suffixes from some texts: the different words, one a line, and
+    which would fill a group alone, are told apart by their second word, and if that is common
+    too, dealt to as many groups as they may need; there, ``whole`` is false. A row holds a group's suffixes from some texts: the different words, one a line, and
     for each suffix the places of its three words there (an empty word if it is shorter) and its count.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = passing.value
+        bits, (large, sizes) = passing.value, common.value
         for lang, names, at, words in lang_words(batches):
             start, none = zlib.crc32(f"{lang}\n".encode()), len(names)
             hashes = np.fromiter((zlib.crc32(w.encode("utf-8", "surrogatepass"), start) for w in names.to_pylist()), "int64", none)
@@ -97,8 +99,10 @@ def suffixes(docs: DataFrame, passing: Broadcast, common: Broadcast, groups: int
             found, n = np.unique((a[first] * none + b[first]) * (none + 1) + last[first], return_counts=True)
             pair, last = np.divmod(found, none + 1)
             a, b = np.divmod(pair, none)
-            whole = ~np.isin(hashes, common.value)[a]
-            part = np.where(whole, hashes[a], hashes[a] * 31 + hashes[b] * 17 + np.append(hashes, 0)[last]) % groups
+            often = np.where(np.isin(hashes, large), sizes[np.searchsorted(large, hashes).clip(max=len(large) - 1)], 0) if len(large) else np.zeros(none, "int64")
+            shares = 1 + np.minimum(often[a], often[b]) // SHARE_WORDS
+            whole = shares == 1
+            part = np.where(often[a] == 0, hashes[a], hashes[a] * 31 + hashes[b] * 17 + np.append(hashes, 0)[last] % shares) % groups
             order = np.argsort(2 * part + whole)
             rows, part, whole = np.column_stack([a, b, last, n])[order], part[order], whole[order]
             edges = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (whole[1:] != whole[:-1])])) if len(part) else np.zeros(0, int)
@@ -168,8 +172,9 @@ def phrase_counts(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
     passing = context.broadcast(frequent_filter(frequent))
     groups = int((frequent.agg(F.sum("f")).first()[0] or 0) // GROUP_WORDS + 1)
     hashed = F.crc32(F.concat("lang", F.lit("\n"), "phrase").cast("binary"))
-    # Words that fill a quarter of a group: at most four times as many as there are groups.
-    common = context.broadcast(np.array([r[0] for r in frequent.where(F.col("f") > GROUP_WORDS // 4).select(hashed).collect()], "int64"))
+    # At most four times as many words as there are groups; equal hashes count together.
+    large = frequent.where(F.col("f") > SHARE_WORDS).groupBy(hashed.alias("h")).agg(F.sum("f").alias("f")).orderBy("h").collect()
+    common = context.broadcast((np.array([r.h for r in large], "int64"), np.array([r.f for r in large], "int64")))
     parts = suffixes(docs, passing, common, groups).repartitionById(groups, F.col("part"))
     nodes = parts.mapInArrow(subtree_totals(least), "lang string, phrase string, f long")
     return nodes.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)

@@ -36,6 +36,7 @@ def plain_collocations(rows, least, top):
 @pytest.mark.parametrize("group_words", [2_000_000, 900])
 def test_collocations_equal_a_plain_count(spark, monkeypatch, group_words):
     monkeypatch.setattr(phrases, "GROUP_WORDS", group_words)
+    monkeypatch.setattr(phrases, "SHARE_WORDS", group_words // 4)
     monkeypatch.setattr(phrases, "COUNTED_WORDS", group_words)
     pick = random.Random(2)
     stock = ["the", "of", "New", "york", "CITY", "é", "É", "日本", "a-b", "x\x01y", " "] + ["w%d" % i for i in range(25)]
