@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
+from ..session import shared_dir
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 MATCHES = "row long, page_id long, host string, path string, size int, host_size int, rule string, verdict string"
 
@@ -58,6 +60,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     ruled = rules.select(host.alias("reversed_host"), "path", "verdict").dropna().groupBy("reversed_host", "path").agg(F.max("verdict").alias("verdict"))
     ruled = ruled.withColumns({"row": F.lit(-1).cast("long"), "page_id": F.lit(None).cast("long"), "own_host": F.lit(False)})
     order = ["reversed_host", "path", "row"]
+    shared_dir(pages.sparkSession)  # the checkpoint's folder; a local session may not have one yet
     keys = urls.unionByName(ruled).repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
 
     carried, open_rules, parts = {}, [], {}
