@@ -25,7 +25,7 @@ class FeedIngestOutputs:
     """Where one ingest run writes: landing CSV root, measurement table and side tables.
 
     ``work`` is the run's own folder. It also names the run's batch in the landing folder, where
-    runs add to each other's hours.
+    runs add to each other's hours. With ``table_name`` the measurement table can be read by that name.
     """
 
     work: str
@@ -33,6 +33,7 @@ class FeedIngestOutputs:
     table: str
     status: str
     quarantine: str
+    table_name: str | None = None
 
 
 def parse_once(spark: SparkSession, pages: DataFrame, work: str) -> DataFrame:
@@ -56,7 +57,7 @@ def hourly_feed_ingest(spark: SparkSession, pages: DataFrame, out: FeedIngestOut
     rejected_responses(parsed).write.mode("append").parquet(out.quarantine)
     rows = feed_readings(parsed)
     land_hourly_files(rows, out.landing, out.work)
-    append_to_table(rows, out.table)
+    append_to_table(rows, out.table, out.table_name)
     return rows
 
 
@@ -66,6 +67,7 @@ class ManualIngestOutputs:
     export: str
     region_counts: str
     table: str
+    table_name: str | None = None
 
 
 def manual_snapshot_ingest(spark: SparkSession, pages: DataFrame, out: ManualIngestOutputs) -> DataFrame:
@@ -79,6 +81,6 @@ def manual_snapshot_ingest(spark: SparkSession, pages: DataFrame, out: ManualIng
     five = spark.read.parquet(path).select(*MANUAL_COLUMNS)
     write_csv_export(five, out.export)
     value_counts(conform(five)).write.mode("overwrite").parquet(out.region_counts)
-    append_to_table(five, out.table)
+    append_to_table(five, out.table, out.table_name)
     return five
 

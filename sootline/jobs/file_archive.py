@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..schema import READING_COLUMNS
 from ..sources.landing import landed_records
+from ..sources.sinks import create_table
 from ..sources.storage import FileInfo, exists, list_dirs, list_files
 
 FILES = "run bigint, day string, file_path string, size bigint, modified_ms bigint"
@@ -83,9 +84,7 @@ def current_records(spark: SparkSession, archive: str) -> DataFrame:
 
 def load_days(spark: SparkSession, archive: str, table: str, location: str) -> None:
     """Brings the table ``table`` up to date: days with files archived since its last load are written anew."""
-    columns = ", ".join(f"`{c}` string" for c in ["file_path", *READING_COLUMNS, "day"])
-    place = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"create table if not exists {table} ({columns}) using parquet partitioned by (day) location '{place}'")
+    create_table(spark, table, ["file_path", *READING_COLUMNS, "day"], location, partition="day")
     current = archived_files(spark, archive)
     newest = current.agg(F.max("run")).first()[0] or 0
     loaded = (spark.read.parquet(f"{archive}/loads").agg(F.max("run")).first()[0] if exists(spark, f"{archive}/loads") else 0) or 0

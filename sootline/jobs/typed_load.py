@@ -1,19 +1,32 @@
-"""Loading landed CSV into a typed table, with types detected from all values."""
+"""Loading landed CSV into a typed table, with types detected from all values.
+
+Each load writes into the folder named after its column types, one letter per column. A later
+load may need a wider type; nothing stored is written again for it, and :func:`typed_records`
+reads all folders with the types that fit every load.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..functions.times import measure_time, stamp_time
 from ..functions.values import is_decimal
 from ..schema import READING_COLUMNS
 from ..sources.landing import is_csv, landed_records
+from ..sources.storage import list_dirs
 
 # The types in the order in which they are tried, each with its bit in a mask of fitting types.
 TYPE_BITS = {"bigint": 1, "double": 2, "timestamp": 4}
 TYPE_REPORT = "column_name string, column_type string, n_bigint bigint, n_double bigint, n_timestamp bigint, n_string bigint, n_empty bigint"
 
 
+# The letter of each type in the name of a load's folder; a column without values says nothing about its type.
+LETTERS = {"bigint": "b", "double": "d", "timestamp": "t", "string": "s"}
+EMPTY, FOLDER = "-", "types="
+
+
 def fitting_types(value: Column) -> Column:
     """The mask of types that a text fits; NULL for NULL. White space beside a number makes it text."""
     whole = value.rlike(r"^[+-]?[0-9]+\z") & value.try_cast("bigint").isNotNull()
@@ -53,11 +66,37 @@ def landing_typed_load(files: DataFrame, table: str) -> DataFrame:
     """Appends every landed record to ``table`` with the detected types; returns the types per column."""
     report = column_types(files).collect()  # one row per column of the fixed schema
     types = {r.column_name: r.column_type for r in report}
+    filled = {r.column_name for r in report if r.n_bigint + r.n_double + r.n_timestamp + r.n_string}
+    letters = "".join(LETTERS[types[c]] if c in filled else EMPTY for c in READING_COLUMNS)
 
     def typed(c: str) -> Column:
         if types[c] == "timestamp":
             return F.coalesce(measure_time(c), stamp_time(c)).alias(c)
         return F.col(c).cast(types[c]).alias(c)
 
-    landed_records(files).select(*[typed(c) for c in READING_COLUMNS]).write.mode("append").parquet(table)
+    landed_records(files).select(*[typed(c) for c in READING_COLUMNS]).write.mode("append").parquet(f"{table}/{FOLDER}{letters}")
     return files.sparkSession.createDataFrame(report, TYPE_REPORT)
+
+
+def widened(letters: set[str]) -> str:
+    """The narrowest type for a column that was loaded with all these types."""
+    kinds = letters - {EMPTY}
+    if kinds == {"b", "d"}:
+        return "double"
+    return next((name for name, letter in LETTERS.items() if kinds == {letter}), "string")
+
+
+def typed_records(spark: SparkSession, table: str) -> DataFrame:
+    """All records loaded into ``table``; a column whose loads differ in type has the one that holds them all.
+
+    Values that were stored as numbers or times become text in Spark's standard form.
+    """
+    loads = [d.rstrip("/").rsplit(FOLDER, 1)[1] for d in list_dirs(spark, table) if f"/{FOLDER}" in d]
+    types = {c: widened(set(column)) for c, column in zip(READING_COLUMNS, zip(*loads))}
+    names = {letter: name for name, letter in LETTERS.items()} | {EMPTY: "string"}
+
+    def load(letters: str) -> DataFrame:
+        schema = ", ".join(f"{c} {names[t]}" for c, t in zip(READING_COLUMNS, letters))
+        return spark.read.schema(schema).parquet(f"{table}/{FOLDER}{letters}").select(*[F.col(c).cast(types[c]).alias(c) for c in READING_COLUMNS])
+
+    return reduce(DataFrame.unionByName, map(load, sorted(loads)))

@@ -24,6 +24,10 @@ SUCCESS_CODE = "00"
 # Why a response is rejected, in the order the checks apply.
 HTTP_ERROR, MALFORMED, RESULT_CODE = "http_error", "malformed", "result_code"
 
+# What may stand beside the root element: white space, comments and processing instructions.
+_BESIDE = r"\s|<!--(?:[^-]|-(?!->))*+-->|<\?(?:[^?]|\?(?!>))*+\?>"
+_BEFORE, _BEHIND = rf"^(?:\uFEFF|<!DOCTYPE[^>]*+>|{_BESIDE})*+", rf"(?:{_BESIDE})*+\z"
+
 XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
@@ -54,13 +58,21 @@ def parse_payload(payload: Column | str = "payload", item_schema: T.StructType =
     return F.from_xml(p, envelope_schema(item_schema), XML_OPTIONS)
 
 
+def ends_with_root(payload: Column) -> Column:
+    """Whether nothing but comments and white space follows the root element, which the parser doesn't check."""
+    root = F.regexp_extract(payload, _BEFORE + r"<([^\s/>]++)", 1)
+    last = F.regexp_extract(payload, r"</([^\s>]++)\s*+>" + _BEHIND, 1)
+    # An envelope never holds another one, so text after its end is a second root.
+    second = payload.rlike(rf"</response\s*+>(?:{_BESIDE})*+<")
+    return ((root != "") & (root == last) & ~second) | payload.rlike(_BEFORE + r"<[^<>!?/][^<>]*+(?<=/)>" + _BEHIND)
+
+
 def with_envelope(pages: DataFrame, item_schema: T.StructType = ITEM_SCHEMA) -> DataFrame:
     """Add ``doc`` (parsed envelope), ``well_formed``, ``result_code``, ``accepted`` and ``reason``."""
     # The parse is the output of a one-row generator, so it runs once per response:
     # predicates on its fields cannot be pushed below it and re-evaluate the parse.
     parsed = pages.select("*", F.explode(F.array(parse_payload("payload", item_schema))).alias("doc"))
-    ended = F.col("payload").rlike(r">\s*\z")  # the parser ignores text behind the root element
-    well_formed = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull() & ended
+    well_formed = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull() & ends_with_root(F.col("payload"))
     code = F.when(well_formed, F.col("doc.header.resultCode"))
     reason = (
         F.when(F.col("http_status") != 200, F.lit(HTTP_ERROR))

@@ -1,8 +1,9 @@
 """The live feed as a Spark data source: every page of one poll, fetched on executors.
 
 The first page is requested while planning, to learn ``totalCount``; the reader then
-plans one partition per page and fetches them in parallel, staggering requests so the
-whole poll stays within the feed's rate limit. Each row is one response, in the same
+plans one partition per page and fetches them in parallel. Pages take turns: each may only
+be requested at its own moments, so all tasks together stay within the feed's rate limit, also
+when they ask again. Pages without a readable response are asked for again after growing waits. Each row is one response, in the same
 shape as stored responses (``feed_pages``), so the same parsers and jobs apply.
 
 The transport is pluggable: option ``transport`` names a ``module:function`` taking
@@ -20,6 +21,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 import xml.etree.ElementTree as ET
+from dataclasses import dataclass
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -58,17 +60,37 @@ def total_count(body: str) -> int | None:
         return None
 
 
+@dataclass(frozen=True)
+class Turns:
+    """The moments at which one of several requesters may send a request: every ``of`` / ``rate`` seconds."""
+
+    start: float
+    place: int
+    of: int
+    rate: float
+
+    def next(self, earliest: float) -> float:
+        """The requester's first moment from ``earliest`` on."""
+        first = self.start + self.place / self.rate
+        return first + max(0, math.ceil((earliest - first) * self.rate / self.of)) * self.of / self.rate
+
+
+def growing_waits(patience: float) -> list[float]:
+    """Seconds before each request for a page: none, then 1, 2, 4, ... until they add up to ``patience``."""
+    waits = [0.0]
+    while sum(waits) < patience:
+        waits.append(2.0 ** (len(waits) - 1))
+    return waits
+
+
 class PagePartition(InputPartition):
-    def __init__(self, page: int, first: tuple | None = None):
+    def __init__(self, page: int, turns: Turns | None = None, first: tuple | None = None):
         super().__init__(page)
         self.page = page
+        self.turns = turns
         self.first = first
 
 
-# Times that a page is asked for before its last response is taken as it is.
-ATTEMPTS = 4
-
-
 class FeedReader(DataSourceReader):
     def __init__(self, options: dict):
         self.url = options["url"]
@@ -78,6 +100,7 @@ class FeedReader(DataSourceReader):
         self.version = options.get("ver", "1.3")
         self.timeout = float(options.get("timeout", "30"))
         self.rate = float(options.get("requestsPerSecond", "50"))
+        self.patience = float(options.get("retrySeconds", "60"))
         self.transport = options.get("transport")
 
     def _params(self, page: int) -> dict:
@@ -92,30 +115,37 @@ class FeedReader(DataSourceReader):
         request_id = (int(now.timestamp() * 1_000_000) << 8) | (page & 0xFF)
         return (request_id, now, self.region, page, self.rows, int(status), body)
 
-    def _fetch_retrying(self, page: int) -> tuple:
+    def _fetch_retrying(self, page: int, turns: Turns) -> tuple:
         """The page's response, asked for again while it holds no count; the last one if none does."""
-        for attempt in range(ATTEMPTS):
-            if attempt:
-                time.sleep(2 ** (attempt - 1) / self.rate)
-            response = self._fetch(page)
+        response = failure = None
+        for wait in growing_waits(self.patience):
+            now = time.time()
+            time.sleep(turns.next(now + wait) - now)
+            try:
+                response = self._fetch(page)
+            except OSError as error:  # no connection, or none in time
+                failure = error
+                continue
             if response[-2] == 200 and total_count(response[-1]) is not None:
                 break
+        if response is None:
+            raise failure
         return response
 
     def partitions(self):
-        first = self._fetch_retrying(1)
+        first = self._fetch_retrying(1, Turns(time.time(), 0, 1, self.rate))
         total = total_count(first[-1]) if first[-2] == 200 else None
         if total is None:
             raise RuntimeError(f"the feed's first page can't be read (HTTP status {first[-2]}), so its pages are unknown")
-        pages = max(1, math.ceil(total / self.rows))
-        return [PagePartition(1, first)] + [PagePartition(p) for p in range(2, pages + 1)]
+        others = max(1, math.ceil(total / self.rows)) - 1
+        start = time.time() + 1 / self.rate
+        return [PagePartition(1, first=first)] + [PagePartition(p + 2, Turns(start, p, others, self.rate)) for p in range(others)]
 
     def read(self, partition: PagePartition):
         if partition.first is not None:
             yield partition.first
-            return
-        time.sleep((partition.page - 1) / self.rate)
-        yield self._fetch_retrying(partition.page)
+        else:
+            yield self._fetch_retrying(partition.page, partition.turns)
 
 
 class FeedSource(DataSource):

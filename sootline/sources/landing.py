@@ -160,8 +160,12 @@ def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stream_landing_files(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The '.csv' files arriving under ``root`` as a stream of (file_path, modified_at, content)."""
+def stream_landing_files(spark: SparkSession, root: str, max_files_per_trigger: int | None = None, consumed: str | None = None) -> DataFrame:
+    """The '.csv' files arriving under ``root`` as a stream of (file_path, modified_at, content).
+
+    With ``consumed``, a folder outside ``root``, files move there, under their full paths, once
+    the batch after theirs starts. The last batch's files stay until the stream gets new ones.
+    """
     reader = (
         spark.readStream.format("text")
         .option("wholetext", "true")
@@ -170,6 +174,8 @@ def stream_landing_files(spark: SparkSession, root: str, max_files_per_trigger:
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if consumed:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", consumed)
     df = reader.load(root)
     return df.select(
         F.col("_metadata.file_path").alias("file_path"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..schema import READING_COLUMNS
 
@@ -31,6 +31,20 @@ def conform(df: DataFrame) -> DataFrame:
     return df.select(*[(F.col(c) if c in have else F.lit(None)).cast("string").alias(c) for c in READING_COLUMNS])
 
 
-def append_to_table(rows: DataFrame, table_path: str) -> None:
-    """Append rows to a Parquet measurement table, creating it when absent (no deduplication)."""
-    conform(rows).write.mode("append").parquet(table_path)
+def create_table(spark: SparkSession, name: str, columns: list[str], folder: str, partition: str | None = None) -> None:
+    """Makes a folder of Parquet files a table of text columns with a name, unless the name is taken."""
+    place = folder.replace("\\", "\\\\").replace("'", "\\'")
+    split = f"partitioned by (`{partition}`)" if partition else ""
+    spark.sql(f"create table if not exists {name} ({', '.join(f'`{c}` string' for c in columns)}) using parquet {split} location '{place}'")
+
+
+def append_to_table(rows: DataFrame, folder: str, name: str | None = None) -> None:
+    """Append rows to a Parquet measurement table, creating it when absent (no deduplication).
+
+    With a ``name`` the rows go to the catalog table of that name. The first load creates it over ``folder``.
+    """
+    if name is None:
+        conform(rows).write.mode("append").parquet(folder)
+    else:
+        create_table(rows.sparkSession, name, READING_COLUMNS, folder)
+        conform(rows).write.insertInto(name)

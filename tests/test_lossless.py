@@ -95,7 +95,7 @@ def test_streams_read_tables_stored_as_folders(spark, tmp_path, parts):
 def test_a_failed_first_page_is_fetched_again_or_an_error(monkeypatch):
     answers = iter([(503, ""), (200, "<response><body><totalCount>250</totalCount></body></response>")])
     monkeypatch.setattr("sootline.sources.fetch._transport", lambda _: lambda *a: next(answers, (503, "")))
-    options = {"url": "http://feed.invalid", "numOfRows": "100"}
+    options = {"url": "http://feed.invalid", "numOfRows": "100", "retrySeconds": "1"}
     assert len(FeedReader(options).partitions()) == 3
     with pytest.raises(RuntimeError, match="first page"):
         FeedReader(options).partitions()
