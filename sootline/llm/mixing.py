@@ -20,6 +20,8 @@ SETTLED, PASSES = 0.01, 10
 #: Profiles are kept as whole numbers up to this, so that their sums don't depend on the order of rows.
 SCALE = 65535
 REST = ""
+#: So many of the largest sources have a share of their own. The smaller ones are gathered by hash in so many groups.
+OWN_SHARE, GROUPS = 1000, 256
 
 
 def word_profile(text: str | None) -> tuple[np.ndarray, int]:
@@ -126,13 +128,15 @@ def rake(available: np.ndarray, shares: list[np.ndarray], keep: float, rounds: i
 def mixture(docs: DataFrame, targets: dict[str, dict[str, float]], topics: int = 8, keep: float = 0.5) -> Column:
     """For each row of ``docs`` (doc_id, text, source, lang): its topic, words and probability of being kept.
 
-    ``targets`` maps ``source`` and ``lang`` to shares of the kept tokens per value. Values
-    without a target form one group with the rest of the share. Topics, found from the words,
-    get shares in proportion to the root of their size, which lifts the small ones. ``keep`` is the part of all tokens to keep. Tokens are counted over all
-    documents, as words; the table of counts has one row per combination of listed values.
+    ``targets`` maps ``source`` and ``lang`` to shares of the kept tokens per value. Languages
+    without a target form one group with the rest of the share. Sources without a target split the
+    rest in proportion to the root of their size, which holds back large ones and lifts small ones;
+    so do topics, found from the words. ``keep`` is the part of all tokens to keep. Tokens are
+    counted over all documents, as words; the table of counts has a bounded number of cells.
     """
-    values = {axis: [*shares, REST] for axis, shares in targets.items()}
-    named = lambda axis: F.when(F.col(axis).isin(values[axis][:-1]), F.col(axis)).otherwise(REST)
+    langs = [*targets["lang"], REST]
+    lang = F.when(F.col("lang").isin(langs[:-1]), F.col("lang")).otherwise(REST)
+    source = F.coalesce(F.col("source").cast("string"), F.lit(REST))
 
     def profiled(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         found = [word_profile(t) for t in texts]
@@ -143,31 +147,44 @@ def mixture(docs: DataFrame, targets: dict[str, dict[str, float]], topics: int =
         units, words = profiled(texts)
         return pd.DataFrame({"profile": [u.tobytes() for u in units], "words": words})
 
-    rows = docs.select("doc_id", named("source").alias("source"), named("lang").alias("lang"), profile(F.col("text").cast("string")).alias("p"))
+    rows = docs.select("doc_id", source.alias("source"), lang.alias("lang"), profile(F.col("text").cast("string")).alias("p"))
     profiles = settled(rows.select("doc_id", "source", "lang", "p.profile", "p.words"), "word_profiles")
     means, centres = fit_topics(profiles, topics)
 
-    @F.pandas_udf("int")
-    def topic(kept: pd.Series, lang: pd.Series) -> pd.Series:
-        return pd.Series(nearest_topics(np.frombuffer(b"".join(kept), "uint16").reshape(-1, BUCKETS), lang, means, centres))
+    largest = profiles.groupBy("source").agg(F.sum("words").alias("n")).orderBy(F.desc("n"), "source").limit(OWN_SHARE).collect()
+    places = {name: i for i, name in enumerate(dict.fromkeys([*targets["source"], *(r.source for r in largest)]))}
 
-    cells = profiles.select("source", "lang", "words", topic("profile", "lang").alias("topic"))
-    counted = cells.groupBy("source", "lang", "topic").agg(F.sum("words").alias("words")).collect()
-    available = np.zeros((len(values["source"]), len(values["lang"]), len(centres)))
+    def cell(sources: pd.Series, spoken: pd.Series, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each document belongs in the table of counts: by source, language and topic."""
+        at = [places[s] if s in places else len(places) + zlib.crc32(s.encode()) % GROUPS for s in sources]
+        return np.array(at, "int64"), spoken.map(langs.index).to_numpy("int64"), nearest_topics(units, spoken, means, centres)
+
+    @F.pandas_udf("source int, lang int, topic int")
+    def cell_of(sources: pd.Series, spoken: pd.Series, kept: pd.Series) -> pd.DataFrame:
+        units = np.frombuffer(b"".join(kept), "uint16").reshape(-1, BUCKETS)
+        return pd.DataFrame(dict(zip(("source", "lang", "topic"), cell(sources, spoken, units))))
+
+    counted = profiles.select(cell_of("source", "lang", "profile").alias("at"), "words").groupBy("at").agg(F.sum("words").alias("words")).collect()
+    available = np.zeros((len(places) + GROUPS, len(langs), len(centres)))
     for r in counted:
-        available[values["source"].index(r.source), values["lang"].index(r.lang), r.topic] = r.words
-    shares = [np.array([*targets[a].values(), max(0.0, 1 - sum(targets[a].values()))]) for a in ("source", "lang")]
-    lifted = np.sqrt(available.sum(axis=(0, 1)))
-    chance = rake(available, [*shares, lifted / max(lifted.sum(), 1e-9)], keep)
+        available[tuple(r["at"])] = r.words
+
+    def by_root(tokens: np.ndarray, given: list[float]) -> np.ndarray:
+        """The ``given`` shares for the first values, the rest of the tokens by root of size for the others."""
+        roots = np.sqrt(tokens[len(given) :])
+        return np.append(given, max(0.0, 1 - sum(given)) * roots / max(roots.sum(), 1e-9))
+
+    spoken_shares = np.array([*targets["lang"].values(), max(0.0, 1 - sum(targets["lang"].values()))])
+    source_shares = by_root(available.sum(axis=(1, 2)), [*targets["source"].values()])
+    chance = rake(available, [source_shares, spoken_shares, by_root(available.sum(axis=(0, 1)), [])], keep)
 
     @F.pandas_udf("topic int, words long, probability double")
-    def decide(texts: pd.Series, source: pd.Series, lang: pd.Series) -> pd.DataFrame:
+    def decide(texts: pd.Series, sources: pd.Series, spoken: pd.Series) -> pd.DataFrame:
         units, words = profiled(texts)
-        topics = nearest_topics(units, lang, means, centres)
-        at = (source.map(values["source"].index).to_numpy("int64"), lang.map(values["lang"].index).to_numpy("int64"), topics)
-        return pd.DataFrame({"topic": topics, "words": words, "probability": chance[at]})
+        at = cell(sources, spoken, units)
+        return pd.DataFrame({"topic": at[2], "words": words, "probability": chance[at]})
 
-    return decide(F.col("text").cast("string"), named("source"), named("lang"))
+    return decide(F.col("text").cast("string"), source, lang)
 
 
 def drawn(probability: Column, seed: int = 0) -> Column:
@@ -179,7 +196,7 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float]], topics: int = 8,
     """The sampling decision for each document: doc_id, source, lang, topic, words, probability, kept.
 
     Documents are drawn one by one with their combination's probability (see :func:`mixture`).
-    Null sources and languages belong to the rest. Null and empty texts have no words, and rows
+    Null sources count as one source, and null languages belong to the rest. Null and empty texts have no words, and rows
     that repeat a document share its fate. An empty table gives no rows.
     """
     decided = docs.select("doc_id", "text", "source", "lang", mixture(docs, targets, topics, keep).alias("m"))

@@ -11,7 +11,7 @@ from ..sources.tables import read_table
 HELD_OUT = "crc32(cast(cast(doc_id as string) as binary)) % 4 = 2"
 TOXIC_FROM = 0.3
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block")]
-#: Shares of the kept tokens; sources and languages that aren't listed get the rest.
+#: Shares of the kept tokens; other sources split the rest by the root of their size, other languages share theirs.
 MIX_TARGETS = {"source": {"src0": 0.2}, "lang": {"en": 0.5, "de": 0.15, "fr": 0.15, "es": 0.15}}
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, functions as F
 
 #: The fit uses at most so many labelled documents of each kind, those with the smallest hashes, and no longer texts.
 FIT_TOXIC, FIT_CLEAN, FIT_CHARS = 2500, 5000, 200_000
-#: How far a given label is trusted against the other voters.
-TRUST = 0.8
+#: Labels are taken to be right this often, as if seen on this share of the texts, before their accuracy is estimated.
+LABEL_RIGHT, LABEL_PRIOR = 0.95, 0.2
 WORDS = re.compile(r"[^\W\d_]+").findall
 #: Lexicons by how many times likelier a word is in toxic text.
 TIERS = np.log([8.0, 25.0, 80.0])
@@ -123,10 +123,10 @@ def label_model(cast: np.ndarray, weight: np.ndarray, label: np.ndarray, rounds:
 
     A voter's accuracy is how often it votes for each kind of text. Voters that still agree
     within a kind are correlated and say the same thing twice, so each counts by its share:
-    one over one plus its correlations with the others. The probability is the given label's for
-    ``TRUST`` of it and the voters' for the rest, so that they correct labels but don't drift away.
+    one over one plus its correlations with the others. The given label is one more voter, with an
+    accuracy estimated in the same way, so voters that agree can overrule it.
     """
-    p = label
+    p, prior = label, LABEL_PRIOR * weight.sum() / 2
     for _ in range(rounds):
         share = [weight * (1 - p), weight * p]
         rates = [np.clip((s @ cast + 0.5) / (s.sum() + 1), 1e-4, 1 - 1e-4) for s in share]
@@ -136,7 +136,9 @@ def label_model(cast: np.ndarray, weight: np.ndarray, label: np.ndarray, rounds:
         say = 1 / np.abs(spread / np.outer(scale, scale)).sum(1).clip(1)
         logit = np.log(share[1].sum() + 1) - np.log(share[0].sum() + 1)
         logit = logit + cast @ (say * np.log(rates[1] / rates[0])) + (1 - cast) @ (say * np.log((1 - rates[1]) / (1 - rates[0])))
-        p = TRUST * label + (1 - TRUST) / (1 + np.exp(-np.clip(logit, -30, 30)))
+        right = [(s @ hit + LABEL_RIGHT * prior) / (s.sum() + prior) for s, hit in zip(share, (1 - label, label))]
+        logit = logit + np.where(label == 1, np.log(right[1] / (1 - right[0])), np.log((1 - right[1]) / right[0]))
+        p = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
     return p
 
 
@@ -149,6 +151,18 @@ def fit_linear(x: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndar
     return w
 
 
+def fit(texts: list[str], y: np.ndarray, share: float) -> tuple[dict[str, float], np.ndarray]:
+    """The lexicon and the linear weights, from texts with labels of both kinds; ``share`` of all texts are toxic."""
+    words = [[*map(sys.intern, WORDS(t.lower()))] for t in texts]  # equal words share memory
+    first = first_of_copies(words)
+    lexicon = build_lexicon(*([w for w, k, label in zip(words, first, y) if k and label == side] for side in (1, 0)))
+    measured = Measurer(lexicon).measures(texts)
+    weight = np.where(y == 1, share / y.sum(), (1 - share) / (1 - y).sum())
+    weight *= len(y) / weight.sum()
+    posterior = label_model(votes(measured), weight, y)
+    return lexicon, fit_linear(features(measured), posterior, weight)
+
+
 def train(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], np.ndarray]:
     """The lexicon and the linear weights, from ``docs`` and labels (doc_id, toxic).
 
@@ -163,14 +177,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], np.ndar
     if not 0 < y.sum() < len(y):
         share = (counts.get(1, 0) + 0.5) / (sum(counts.values()) + 1)
         return {}, np.append(np.zeros(features(Measurer({}).measures([""])).shape[1] - 1), np.log(share / (1 - share)))
-    words = [[*map(sys.intern, WORDS(t.lower()))] for t in texts]  # equal words share memory
-    first = first_of_copies(words)
-    lexicon = build_lexicon(*([w for w, k, label in zip(words, first, y) if k and label == side] for side in (1, 0)))
-    measured = Measurer(lexicon).measures(texts)
-    weight = np.where(y == 1, counts[1] / y.sum(), counts[0] / (1 - y).sum())
-    weight *= len(y) / weight.sum()
-    posterior = label_model(votes(measured), weight, y)
-    return lexicon, fit_linear(features(measured), posterior, weight)
+    return fit(texts, y, counts[1] / sum(counts.values()))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -280,3 +280,25 @@ def test_toxicity_on_held_out_texts(spark, empty):
     assert all((r.score >= 0.3) == (r.doc_id % 6 == 0) for r in scores if 400 <= r.doc_id < 600)
     assert all(0 <= r.score < 0.3 for r in scores if r.doc_id == 600) and len(scores) == 602
     assert toxicity.toxicity_scores(empty, labels.limit(0)).count() == 0
+
+
+def test_agreeing_voters_overrule_a_wrong_label():
+    """Made-up votes: six independent voters are right nine times in ten, one label in twelve is wrong."""
+    draw = np.random.default_rng(4)
+    truth = (np.arange(3000) % 3 == 0).astype(float)
+    cast = np.where(draw.random((3000, 6)) < 0.9, truth[:, None], 1 - truth[:, None])
+    label = np.where(np.arange(3000) % 12 == 5, 1 - truth, truth)
+    found = toxicity.label_model(cast, np.ones(3000), label)
+    assert ((found > 0.5) != truth).mean() < 0.02 < (label != truth).mean()
+
+
+def test_large_sources_are_held_back_and_small_ones_lifted(spark, monkeypatch):
+    """Also where small sources are gathered in groups."""
+    rows = [(i, t, "en", "big" if i % 10 < 7 else f"small{i % 10}" if i % 10 < 9 else None, None) for i, t in enumerate(texts(600, 5))]
+    table = spark.createDataFrame(rows, DOCS)
+    for own in (1000, 1):
+        monkeypatch.setattr(mixing, "OWN_SHARE", own)
+        found = mixing.mix(table, {"source": {"small7": 0.1}, "lang": {"en": 1.0}}, topics=1, keep=0.3).collect()
+        kept = {s: sum(r.words * r.probability for r in found if r.source == s) for s in ("big", "small7", "small8", None)}
+        shares = {s: n / sum(kept.values()) for s, n in kept.items()}
+        assert abs(shares["small7"] - 0.1) < 0.01 and shares["big"] < 0.55 and abs(shares["small8"] - shares[None]) < 0.03 and shares[None] > 0.15
