@@ -38,6 +38,21 @@ def is_stamp(c: Column | str = "collected_at") -> Column:
     return stamp_time(c).isNotNull()
 
 
+def stamp_number(c: Column | str = "collected_at") -> Column:
+    """The 14 digits of a text written like a stamp, as a number that sorts like it; NULL for other text.
+
+    The extremes of numbers are found by hashing, those of texts only after a sort.
+    """
+    c = _col(c)
+    return F.when(c.rlike(STAMP_PATTERN) & (F.length(c) == 19), F.translate(c, "- :", "").cast("bigint"))
+
+
+def stamp_text(number: Column | str) -> Column:
+    """Undoes :func:`stamp_number`."""
+    digits = F.lpad(_col(number).cast("string"), 14, "0")
+    return F.regexp_replace(digits, "^(....)(..)(..)(..)(..)(..)$", "$1-$2-$3 $4:$5:$6")
+
+
 def measure_time(c: Column | str = "dataTime") -> Column:
     """The measurement time as ``timestamp_ntz``; NULL for '24:00', empty, NULL or other text."""
     c = _col(c)

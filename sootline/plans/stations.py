@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ..functions.times import stamp_seconds
+from ..functions.times import stamp_number, stamp_seconds, stamp_text
 from ..functions.values import as_decimal, comparable_mean, exact_mean, is_decimal, is_grade, ordered_mean, rounded_mean_aggs
 from ..schema import READING_COLUMNS
 
@@ -68,17 +68,24 @@ def latest_per_station(readings: DataFrame) -> DataFrame:
     return best.select(*[F.col(c) if c in STATION_KEY else F.col(f"best.{c}").alias(c) for c in READING_COLUMNS])
 
 
+# Into how many groups stations fall when old rows are dropped; bounds what each task must know.
+STATION_GROUPS = 1 << 17
+
+
 def station_latest_reading(readings: DataFrame) -> DataFrame:
     """Each station's own latest reading, all 29 columns unchanged.
 
-    The latest stamps come from three columns alone; whole rows are compared only at those stamps.
+    Whole rows are compared only where they can be the latest: a small table says since when,
+    for each group of stations, so the others are dropped as they are read.
     """
-    stamps = readings.where(F.col("collected_at").isNotNull()).select(*STATION_KEY, "collected_at").distinct()
-    latest = stamps.groupBy(*[F.col(c).alias(f"latest_{c}") for c in STATION_KEY]).agg(F.max("collected_at").alias("latest_at"))
-    same = F.col("collected_at") == F.col("latest_at")
-    for c in STATION_KEY:
-        same &= F.col(c).eqNullSafe(F.col(f"latest_{c}"))
-    return latest_per_station(readings.join(latest, same, "left_semi"))
+    group = F.pmod(F.xxhash64(*STATION_KEY), F.lit(STATION_GROUPS))
+    stamped = readings.where(F.col("collected_at").isNotNull()).withColumn("stamp", stamp_number())
+    other = F.when(F.col("stamp").isNull(), F.col("collected_at"))
+    stamps = stamped.groupBy(*STATION_KEY, other.alias("other")).agg(F.max("stamp").alias("stamp"))
+    latest = stamps.groupBy(*STATION_KEY).agg(F.max(F.coalesce("other", stamp_text("stamp"))).alias("latest_at"))
+    since = latest.groupBy(group.alias("station_group")).agg(F.min("latest_at").alias("since"))
+    recent = readings.join(F.broadcast(since), (group == F.col("station_group")) & (F.col("collected_at") >= F.col("since")))
+    return latest_per_station(recent)
 
 
 def _polls(readings: DataFrame, *aggs) -> DataFrame:
