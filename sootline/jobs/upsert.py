@@ -11,35 +11,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..functions.rows import row_text, split_row
 from ..schema import READING_COLUMNS
 from ..sources.landing import landed_records
 
 KEY = ["stationName", "collected_at"]
 
 
+REST = [c for c in READING_COLUMNS if c not in KEY]
+
+
 def merge_by_key(table: DataFrame, landed: DataFrame) -> DataFrame:
     """The merged table: one row per (stationName, collected_at) of either side.
 
     ``landed`` holds records with ``modified_at``, ``file_path`` and ``line_no``. Rows with
     a NULL stamp are left out (see :func:`unstamped`).
     """
+    return split_row(_merged(table, landed), "row", REST).select(*READING_COLUMNS)
+
+
+def _merged(table: DataFrame, landed: DataFrame) -> DataFrame:
+    """The merged table as its key and, in ``row``, the other columns as one text."""
     none_ts = F.lit(None).cast("timestamp")
     table_side = table.where(F.col("collected_at").isNotNull()).select(
         *KEY,
         F.struct(
             F.lit(0).alias("rank"), none_ts.alias("modified_at"), F.lit(None).cast("string").alias("file_path"),
-            F.lit(None).cast("bigint").alias("line_no"), *READING_COLUMNS,
+            F.lit(None).cast("bigint").alias("line_no"), row_text(REST).alias("row"),
         ).alias("v"),
     )
     landed_side = landed.where(F.col("collected_at").isNotNull()).select(
         *KEY,
         F.struct(
             F.lit(1).alias("rank"), F.col("modified_at").cast("timestamp").alias("modified_at"),
-            "file_path", "line_no", *READING_COLUMNS,
+            "file_path", "line_no", row_text(REST).alias("row"),
         ).alias("v"),
     )
     best = table_side.unionByName(landed_side).groupBy(*KEY).agg(F.max("v").alias("v"))
-    return best.select(*[F.col(f"v.{c}").alias(c) for c in READING_COLUMNS])
+    return best.select(*KEY, F.col("v.row").alias("row"))
 
 
 def unstamped(table: DataFrame, landed: DataFrame) -> DataFrame:
@@ -62,8 +71,10 @@ def write_merged(table: DataFrame, files: DataFrame, out: str, aside: str, day_c
     """
     landed = landed_with_metadata(files)
     unstamped(table, landed).write.mode("overwrite").parquet(aside)
-    merged = merge_by_key(table, landed).withColumn(day_column, F.substring("collected_at", 1, 10))
-    merged.repartition(day_column, F.pmod(F.xxhash64(*KEY), F.lit(8))).write.mode("overwrite").partitionBy(day_column).parquet(out)
+    merged = _merged(table, landed).withColumn(day_column, F.substring("collected_at", 1, 10))
+    # Rows are dealt out and sorted by day while they are still short.
+    by_day = merged.repartition(day_column, F.pmod(F.xxhash64(*KEY), F.lit(8))).sortWithinPartitions(day_column)
+    split_row(by_day, "row", REST).select(*READING_COLUMNS, day_column).write.mode("overwrite").partitionBy(day_column).parquet(out)
     return table.sparkSession.read.parquet(out).select(*READING_COLUMNS)
 
 

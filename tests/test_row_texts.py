@@ -1,5 +1,12 @@
 """Reports and jobs that keep whole rows short on their way, or leave them where they are. All rows here are made up for the tests."""
 
+import datetime as dt
+import itertools
+
+from pyspark.sql import functions as F
+
+from sootline.functions.rows import row_text, split_row
+from sootline.jobs.upsert import _merged, merge_by_key
 from sootline.plans.stations import station_latest_reading
 from sootline.schema import READING_COLUMNS, READING_SCHEMA
 
@@ -27,3 +34,22 @@ def test_latest_readings_come_without_a_shuffle_of_all_rows(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert got == {("a", "2026-01-02 00:00:00", "2"), ("b", "2025-01-01 00:00:00", None)}
+
+
+def test_row_texts_sort_like_rows_and_give_them_back(spark):
+    texts = [None, "", "\x00", "\x01", "\x02", "\x02\x02", "\x03", "a", "a\x00", "a\x01b", "가"]
+    rows = list(itertools.product(texts, repeat=2))
+    df = spark.createDataFrame(rows, "a string, b string").withColumn("row", row_text(["a", "b"]))
+    assert {tuple(r) for r in split_row(df.select("row"), "row", ["a", "b"]).collect()} == set(rows)
+    by_text = [(r.a, r.b) for r in df.orderBy("row").collect()]
+    assert by_text == [(r.a, r.b) for r in df.orderBy(F.asc_nulls_first("a"), F.asc_nulls_first("b")).collect()]
+
+
+def test_merge_moves_rows_as_one_text(spark):
+    row = {"stationName": "a", "collected_at": "2026-01-01 00:00:00"}
+    table = readings(spark, row | {"khaiValue": "9"}, row | {"khaiValue": "10"}, row | {"stationName": "b", "khaiValue": "1"}, row | {"stationName": "b"})
+    landed = readings(spark, row | {"khaiValue": "1"}).select(
+        "*", F.lit(dt.datetime(2026, 1, 1)).alias("modified_at"), F.lit("f.csv").alias("file_path"), F.lit(1).cast("bigint").alias("line_no")
+    )
+    assert _merged(table, landed).columns == ["stationName", "collected_at", "row"]
+    assert {(r.stationName, r.khaiValue) for r in merge_by_key(table, landed).collect()} == {("a", "1"), ("b", "1")}
