@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from ..functions.rows import row_text, split_row
 from ..functions.times import LOCAL_OFFSET, is_stamp, measured_seconds
 from ..functions.values import as_double
 from ..schema import READING_COLUMNS
@@ -28,16 +29,19 @@ def station_hourly_history(rows: DataFrame) -> DataFrame:
     """
     measured = measured_seconds("dataTime", LOCAL_OFFSET)
     key = ["region", "station", "measured_at"]
-    rest = [c for c in READING_COLUMNS if c not in ("sidoName", "stationName", "collected_at")]
+    # Columns behind the last one that is returned can only tell rows apart that give the same result.
+    compared = READING_COLUMNS[: READING_COLUMNS.index("khaiGrade") + 1]
+    rest = [c for c in compared if c not in ("sidoName", "stationName")]
     valid = rows.where(F.col("stationName").isNotNull() & is_stamp("collected_at") & measured.isNotNull())
     versions = valid.groupBy(
         F.col("sidoName").alias("region"), F.col("stationName").alias("station"), F.timestamp_seconds(measured).alias("measured_at"), "collected_at"
-    ).agg(F.max(F.struct(*rest)).alias("row"))
+    ).agg(F.max(row_text(rest)).alias("row"))
     latest = versions.groupBy(*key).agg(F.max(F.struct("collected_at", "row")).alias("newest"), F.count("*").alias("n_polls"))
-    grade = as_double(F.col("newest.row.khaiGrade"))
+    latest = split_row(latest.select(*key, "newest.row", F.col("newest.collected_at").alias("collected_at"), "n_polls"), "row", rest)
+    grade = as_double("khaiGrade")
     return latest.select(
-        *key, *[as_double(F.col(f"newest.row.{source}")).alias(name) for name, source in MEASURES.items()],
-        F.when(grade.isin(1.0, 2.0, 3.0, 4.0), grade.cast("int")).alias("khai_grade"), F.col("newest.collected_at").alias("collected_at"), "n_polls",
+        *key, *[as_double(source).alias(name) for name, source in MEASURES.items()],
+        F.when(grade.isin(1.0, 2.0, 3.0, 4.0), grade.cast("int")).alias("khai_grade"), "collected_at", "n_polls",
     )
 
 

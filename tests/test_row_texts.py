@@ -6,6 +6,7 @@ import itertools
 from pyspark.sql import functions as F
 
 from sootline.functions.rows import row_text, split_row
+from sootline.jobs.history import station_hourly_history
 from sootline.jobs.upsert import _merged, merge_by_key
 from sootline.plans.stations import station_latest_reading
 from sootline.schema import READING_COLUMNS, READING_SCHEMA
@@ -53,3 +54,11 @@ def test_merge_moves_rows_as_one_text(spark):
     )
     assert _merged(table, landed).columns == ["stationName", "collected_at", "row"]
     assert {(r.stationName, r.khaiValue) for r in merge_by_key(table, landed).collect()} == {("a", "1"), ("b", "1")}
+
+
+def test_history_reads_only_columns_that_can_matter(spark, tmp_path):
+    row = {"sidoName": "r", "stationName": "a", "dataTime": "2026-01-01 00:00", "collected_at": "2026-01-01 00:10:00", "khaiGrade": "2"}
+    readings(spark, row | {"pm10Value": "3", "pm25Flag": "z"}, row | {"pm10Value": "4", "so2Grade": "1"}).write.parquet(f"{tmp_path}/rows")
+    history = station_hourly_history(spark.read.schema(READING_SCHEMA).parquet(f"{tmp_path}/rows"))
+    assert "pm25Flag" not in plan(history)
+    assert [(r.pm10, r.pm25, r.khai_grade, r.n_polls) for r in history.collect()] == [(4.0, None, 2, 1)]
