@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from ..functions.rows import row_text, split_row
 from ..functions.times import lag_minutes
 from ..functions.values import as_double, is_decimal
 from ..schema import READING_COLUMNS, VALUE_COLUMNS
@@ -21,7 +22,8 @@ _EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 
 def reading_dedup(readings: DataFrame) -> DataFrame:
     """Each distinct row once; NULL equals NULL and text compares exactly."""
-    return readings.select(*READING_COLUMNS).distinct()
+    # As one text, a row takes little room in the shuffle and in each task's memory.
+    return split_row(readings.select(row_text(READING_COLUMNS).alias("row")).distinct(), "row", READING_COLUMNS)
 
 
 def duplicate_keys(readings: DataFrame) -> DataFrame:

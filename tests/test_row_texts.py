@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sootline.functions.rows import row_text, split_row
 from sootline.jobs.history import station_hourly_history
 from sootline.jobs.upsert import _merged, merge_by_key
+from sootline.plans.quality import reading_dedup
 from sootline.plans.stations import station_latest_reading
 from sootline.schema import READING_COLUMNS, READING_SCHEMA
 
@@ -62,3 +63,10 @@ def test_history_reads_only_columns_that_can_matter(spark, tmp_path):
     history = station_hourly_history(spark.read.schema(READING_SCHEMA).parquet(f"{tmp_path}/rows"))
     assert "pm25Flag" not in plan(history)
     assert [(r.pm10, r.pm25, r.khai_grade, r.n_polls) for r in history.collect()] == [(4.0, None, 2, 1)]
+
+
+def test_distinct_rows_travel_as_one_text(spark):
+    row = {"stationName": "a", "khaiValue": ""}
+    distinct = reading_dedup(readings(spark, row, row, row | {"khaiValue": None}, row | {"stationName": "a "}))
+    assert "keys=[row" in plan(distinct)
+    assert {(r.stationName, r.khaiValue) for r in distinct.collect()} == {("a", ""), ("a", None), ("a ", "")} and distinct.count() == 3
