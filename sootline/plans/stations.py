@@ -40,17 +40,24 @@ def station_rank_in_region(readings: DataFrame) -> DataFrame:
 
 def station_coverage(readings: DataFrame) -> DataFrame:
     """Per station: first and last stamp, rows, polls, numeric PM counts and offline rows."""
-    # Counts per poll are hash aggregates; only their result is sorted for the extremes of the stamp text.
+    # Stamps count as numbers, so that no step has to sort the polls; text that is no stamp stays as it is.
     counts = {
         "n_rows": F.lit(True), "n_pm10": is_decimal("pm10Value"), "n_pm25": is_decimal("pm25Value"), "n_offline": F.col("dataTime").isNull(),
     }
-    polls = _polls(readings, *[F.count_if(condition).alias(name) for name, condition in counts.items()])
-    return polls.groupBy("region", "station").agg(
-        F.min("collected_at").alias("first_seen"),
-        F.max("collected_at").alias("last_seen"),
+    stamped = readings.where(F.col("collected_at").isNotNull()).withColumn("stamp", stamp_number())
+    polls = stamped.groupBy(*_station(), "stamp", F.when(F.col("stamp").isNull(), F.col("collected_at")).alias("other")).agg(
+        *[F.count_if(condition).alias(name) for name, condition in counts.items()]
+    )
+    sums = [F.sum(name).alias(name) for name in counts]
+    parts = polls.groupBy("region", "station", "other").agg(
+        F.min("stamp").alias("first"), F.max("stamp").alias("last"), F.count(F.lit(1)).alias("n_polls"), *sums
+    )
+    return parts.groupBy("region", "station").agg(
+        F.min(F.coalesce("other", stamp_text("first"))).alias("first_seen"),
+        F.max(F.coalesce("other", stamp_text("last"))).alias("last_seen"),
         F.sum("n_rows").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_polls"),
-        *[F.sum(name).alias(name) for name in ("n_pm10", "n_pm25", "n_offline")],
+        F.sum("n_polls").alias("n_polls"),
+        *sums[1:],
     )
 
 

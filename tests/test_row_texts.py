@@ -9,7 +9,7 @@ from sootline.functions.rows import row_text, split_row
 from sootline.jobs.history import station_hourly_history
 from sootline.jobs.upsert import _merged, merge_by_key
 from sootline.plans.quality import reading_dedup
-from sootline.plans.stations import station_latest_reading
+from sootline.plans.stations import station_coverage, station_latest_reading
 from sootline.schema import READING_COLUMNS, READING_SCHEMA
 
 
@@ -70,3 +70,11 @@ def test_distinct_rows_travel_as_one_text(spark):
     distinct = reading_dedup(readings(spark, row, row, row | {"khaiValue": None}, row | {"stationName": "a "}))
     assert "keys=[row" in plan(distinct)
     assert {(r.stationName, r.khaiValue) for r in distinct.collect()} == {("a", ""), ("a", None), ("a ", "")} and distinct.count() == 3
+
+
+def test_coverage_sorts_no_polls(spark):
+    stamps = ["2026-01-01 00:00:00", "2026-01-01 00:00:00", "2026-01-02 00:00:00", "0", "2026-01-02 00:00:00\n", None]
+    coverage = station_coverage(readings(spark, *[{"stationName": "a", "collected_at": s} for s in stamps]))
+    assert plan(coverage).count("HashAggregate") >= 4  # per poll and per station; before, the second one sorted
+    r = coverage.first()
+    assert (r.first_seen, r.last_seen, r.n_rows, r.n_polls, r.n_offline) == ("0", "2026-01-02 00:00:00\n", 5, 4, 5)
