@@ -156,27 +156,27 @@ def station_rolling_24h(readings: DataFrame) -> DataFrame:
     """Per station and poll t, unrounded PM means over the station's rows in (t - 24h, t].
 
     Rows first collapse to exact sums and counts per station and stamp; a range window
-    over the stamp's seconds then adds up the trailing day.
+    over the stamp's seconds then adds up the trailing day. Stamps travel as numbers,
+    which take less of a task's memory than their text.
     """
-    secs = stamp_seconds("collected_at")
     pm10, pm25 = as_decimal("pm10Value"), as_decimal("pm25Value")
     polls = (
-        readings.where(secs.isNotNull())
-        .groupBy(*_station(), "collected_at")
+        readings.where(stamp_seconds("collected_at").isNotNull())
+        .groupBy(*_station(), stamp_number().alias("stamp"))
         .agg(
             F.sum(pm10).alias("s10"), F.count(pm10).alias("n10"),
             F.sum(pm25).alias("s25"), F.count(pm25).alias("n25"),
         )
-        .withColumn("t", stamp_seconds("collected_at"))
+        .withColumn("t", stamp_seconds(stamp_text("stamp")))
     )
     w = Window.partitionBy("region", "station").orderBy("t").rangeBetween(-(24 * 3600 - 1), 0)
     rolled = polls.select(
-        "region", "station", "collected_at",
+        "region", "station", "stamp",
         F.sum("s10").over(w).alias("s10"), F.sum("n10").over(w).alias("n_pm10"),
         F.sum("s25").over(w).alias("s25"), F.sum("n25").over(w).alias("n_pm25"),
     )
     return rolled.select(
-        "region", "station", "collected_at",
+        "region", "station", stamp_text("stamp").alias("collected_at"),
         F.when(F.col("n_pm10") > 0, F.col("s10").cast("double") / F.col("n_pm10")).alias("mean_pm10"),
         F.when(F.col("n_pm25") > 0, F.col("s25").cast("double") / F.col("n_pm25")).alias("mean_pm25"),
         F.col("n_pm10").cast("bigint"),

@@ -9,7 +9,7 @@ from sootline.functions.rows import row_text, split_row
 from sootline.jobs.history import station_hourly_history
 from sootline.jobs.upsert import _merged, merge_by_key
 from sootline.plans.quality import reading_dedup
-from sootline.plans.stations import station_coverage, station_latest_reading
+from sootline.plans.stations import station_coverage, station_latest_reading, station_rolling_24h
 from sootline.schema import READING_COLUMNS, READING_SCHEMA
 
 
@@ -78,3 +78,12 @@ def test_coverage_sorts_no_polls(spark):
     assert plan(coverage).count("HashAggregate") >= 4  # per poll and per station; before, the second one sorted
     r = coverage.first()
     assert (r.first_seen, r.last_seen, r.n_rows, r.n_polls, r.n_offline) == ("0", "2026-01-02 00:00:00\n", 5, 4, 5)
+
+
+def test_rolling_means_group_by_stamps_as_numbers(spark):
+    row = {"sidoName": "r", "stationName": "a"}
+    values = {"2026-01-01 00:00:00": "1", "2026-01-01 23:59:59": "2", "2026-01-02 00:00:00": "6", "x": "9"}
+    rolled = station_rolling_24h(readings(spark, *[row | {"collected_at": t, "pm10Value": v} for t, v in values.items()]))
+    assert "stamp#" in plan(rolled)
+    got = {r.collected_at: (r.mean_pm10, r.n_pm10) for r in rolled.collect()}
+    assert got == {"2026-01-01 00:00:00": (1.0, 1), "2026-01-01 23:59:59": (1.5, 2), "2026-01-02 00:00:00": (4.0, 2)}
