@@ -6,7 +6,9 @@ import itertools
 from pyspark.sql import functions as F
 
 from sootline.functions.rows import row_text, split_row
+from sootline.jobs.file_archive import archived_files
 from sootline.jobs.history import station_hourly_history
+from sootline.jobs.rollover import rollover_all
 from sootline.jobs.upsert import _merged, merge_by_key
 from sootline.plans.quality import reading_dedup
 from sootline.plans.stations import station_coverage, station_latest_reading, station_rolling_24h
@@ -87,3 +89,12 @@ def test_rolling_means_group_by_stamps_as_numbers(spark):
     assert "stamp#" in plan(rolled)
     got = {r.collected_at: (r.mean_pm10, r.n_pm10) for r in rolled.collect()}
     assert got == {"2026-01-01 00:00:00": (1.0, 1), "2026-01-01 23:59:59": (1.5, 2), "2026-01-02 00:00:00": (4.0, 2)}
+
+
+def test_rollover_takes_in_all_days_at_once(spark, tmp_path):
+    for day in ("2026-01-01", "2026-01-02"):
+        (tmp_path / "landing" / day).mkdir(parents=True)
+        (tmp_path / "landing" / day / "data.csv").write_text(f"stationName,collected_at\na,{day} 00:00:00\n")
+    done = rollover_all(spark, f"{tmp_path}/landing", f"{tmp_path}/archive", f"{tmp_path}/table")
+    assert [(r.day, r.n_rows) for r in done.collect()] == [("2026-01-01", 1), ("2026-01-02", 1)]
+    assert {r.run for r in archived_files(spark, f"{tmp_path}/archive").collect()} == {1}
